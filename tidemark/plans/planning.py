@@ -119,8 +119,12 @@ def sync_summary(
             (F.col("action") == "create").cast("int").alias("c"),
         )
 
+    # One zero row per target, so a target with no records and no changes still gets its row.
+    seed = client_plan.sparkSession.createDataFrame(
+        [("clients", 0, 0, 0), ("projects", 0, 0, 0)], "target string, f int, u int, c int"
+    )
     rows = (
-        fetched("clients", target_clients)
+        seed.unionByName(fetched("clients", target_clients))
         .unionByName(fetched("projects", target_projects))
         .unionByName(planned("clients", client_plan))
         .unionByName(planned("projects", project_plan))

@@ -7,6 +7,7 @@ library never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,10 +19,17 @@ class MissingCheckpointDir(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (as resolved by the SparkContext)."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder from ``spark.checkpoint.dir`` (as resolved by the SparkContext).
+
+    In local mode every executor runs on the driver's machine, so when no
+    folder is configured a fresh temporary folder is set as the checkpoint
+    folder. On a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise MissingCheckpointDir(
             "set spark.checkpoint.dir to a folder shared by all executors "

@@ -8,7 +8,7 @@ pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -95,17 +95,6 @@ def read_jdbc(
     return df.select(*keep)
 
 
-@dataclass(frozen=True)
-class SyncTables:
-    """The five inputs of a sync: three source tables and two target snapshots."""
-
-    clients: DataFrame
-    projects: DataFrame
-    entries: DataFrame
-    target_clients: DataFrame
-    target_projects: DataFrame
-
-
 # Columns each input contributes to a sync; everything else is pruned at the scan.
 SYNC_COLUMNS = {
     "client_accounts": ["id", "name", "is_active"],
@@ -120,18 +109,67 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+class SyncTables:
+    """The five inputs of a sync: three source tables and two target snapshots.
+
+    Construct it from DataFrames, or with ``load_sync_tables`` from a folder;
+    a loaded table is read and its schema checked the first time it is used.
+    """
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        self._loaders = loaders
+        self._loaded: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(
+        cls,
+        clients: DataFrame,
+        projects: DataFrame,
+        entries: DataFrame,
+        target_clients: DataFrame,
+        target_projects: DataFrame,
+    ) -> "SyncTables":
+        frames = {
+            "client_accounts": clients,
+            "projects": projects,
+            "time_entries": entries,
+            "target_clients": target_clients,
+            "target_projects": target_projects,
+        }
+        return cls({name: (lambda df=df: df) for name, df in frames.items()})
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._loaded:
+            self._loaded[name] = self._loaders[name]()
+        return self._loaded[name]
+
+    @property
+    def clients(self) -> DataFrame:
+        return self._get("client_accounts")
+
+    @property
+    def projects(self) -> DataFrame:
+        return self._get("projects")
+
+    @property
+    def entries(self) -> DataFrame:
+        return self._get("time_entries")
+
+    @property
+    def target_clients(self) -> DataFrame:
+        return self._get("target_clients")
+
+    @property
+    def target_projects(self) -> DataFrame:
+        return self._get("target_projects")
+
+
 def load_sync_tables(spark: SparkSession, tables_dir: str) -> SyncTables:
-    """Load and validate the five sync inputs stored as ``<tables_dir>/<name>.parquet``."""
+    """The five sync inputs stored as ``<tables_dir>/<name>.parquet``, read on first use."""
 
-    def load(name: str) -> DataFrame:
-        return read_table(
+    def loader(name: str) -> Callable[[], DataFrame]:
+        return lambda: read_table(
             spark, table_path(tables_dir, name), schemas.TABLES[name], SYNC_COLUMNS[name]
         )
 
-    return SyncTables(
-        clients=load("client_accounts"),
-        projects=load("projects"),
-        entries=load("time_entries"),
-        target_clients=load("target_clients"),
-        target_projects=load("target_projects"),
-    )
+    return SyncTables({name: loader(name) for name in schemas.TABLES})
