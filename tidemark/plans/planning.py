@@ -41,12 +41,15 @@ def _action() -> F.Column:
     return F.when(F.col("record_id").isNull(), F.lit("create")).otherwise(F.lit("update"))
 
 
-def client_sync_plan(clients: DataFrame, target_clients: DataFrame) -> DataFrame:
+def client_sync_plan(
+    clients: DataFrame, target_clients: DataFrame, validate: bool = True
+) -> DataFrame:
     """Clients split into updates and creates against the client view.
 
     Columns: ``client_id`` (text), ``action``, ``record_id``, ``name``, ``is_active``, ``position``.
+    ``validate=False`` skips the blank-key check when the caller has made it.
     """
-    index = client_index(target_clients)
+    index = client_index(target_clients, validate)
     src = client_list(clients).withColumn("client_id", as_key("client_id"))
     return attach_record_id(src, index, "client_id").select(
         "client_id", _action().alias("action"), "record_id", "name", "is_active", "position"
@@ -54,7 +57,10 @@ def client_sync_plan(clients: DataFrame, target_clients: DataFrame) -> DataFrame
 
 
 def project_sync_plan(
-    financials: DataFrame, target_projects: DataFrame, clients_index: DataFrame
+    financials: DataFrame,
+    target_projects: DataFrame,
+    clients_index: DataFrame,
+    validate: bool = True,
 ) -> DataFrame:
     """Project totals split into updates and creates, each linked to its client's record.
 
@@ -62,7 +68,7 @@ def project_sync_plan(
     run it is the client view as it was before the run, so a project whose
     client is created in the same run gets the link ``[null]``.
     """
-    index = project_index(target_projects)
+    index = project_index(target_projects, validate)
     fin = financials.select(
         as_key("project_id").alias("project_id"),
         as_key("client_id").alias("client_id"),

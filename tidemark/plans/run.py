@@ -61,7 +61,9 @@ class SyncResult:
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Return the table at ``path``, building and writing it first if it is not there yet."""
     if not table_exists(spark, path):
-        build().write.mode("overwrite").parquet(path)
+        df = build()
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -145,12 +147,16 @@ def full_sync(
     run = open_run(spark, run_dir)
 
     client_plan = stored(
-        spark, f"{run_dir}/plan/clients", lambda: client_sync_plan(tables.clients, tables.target_clients)
+        spark,
+        f"{run_dir}/plan/clients",
+        lambda: client_sync_plan(tables.clients, tables.target_clients, validate=False),
     )
 
     def plan_projects(clients_now: DataFrame) -> DataFrame:
         fin = project_financials(tables.entries, tables.projects, tables.clients)
-        return project_sync_plan(fin, tables.target_projects, client_index(clients_now))
+        return project_sync_plan(
+            fin, tables.target_projects, client_index(clients_now, validate=False), validate=False
+        )
 
     if not link_new_clients:
         project_plan = stored(

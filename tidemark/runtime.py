@@ -44,14 +44,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and cut its lineage.
-
-    Uses a reliable checkpoint in the shared folder, so a lost executor does
-    not force a recomputation that could assign different partition-dependent
-    values (row positions, minted IDs) the second time.
+    """Materialise ``df`` once and cut its lineage.
+
+    The rows are written as a parquet table in a fresh folder under the shared
+    folder and read back. Values that depend on partitioning (row positions,
+    partition IDs) are thereby fixed: a lost executor re-reads the table
+    instead of recomputing them, possibly differently. One write job, columnar
+    and compressed, is cheaper than an RDD checkpoint, which computes its
+    input twice.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "pinned")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
