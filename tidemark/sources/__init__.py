@@ -1,5 +1,6 @@
 """Readers for source tables and target snapshots, with schema validation."""
 
+from tidemark.sources.pages import read_landed_pages
 from tidemark.sources.tables import (
     SchemaMismatch,
     SyncTables,
@@ -14,6 +15,7 @@ __all__ = [
     "SyncTables",
     "load_sync_tables",
     "read_jdbc",
+    "read_landed_pages",
     "read_table",
     "validate_schema",
 ]
