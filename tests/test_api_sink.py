@@ -52,3 +52,25 @@ def test_record_outcomes_match_ids_to_keys(spark):
     assert rows["2"]["record_id"] == "recNew2" and rows["fail"]["record_id"] is None
     assert rows["fail"]["status"] == "failed"
     assert record_outcomes(batches, outcomes).where(F.col("status") == "ok").count() == 3
+
+
+def echo_transport(target, action, records):
+    # Made up for the test: a record store that accepts everything and invents IDs.
+    docs = json.loads(records)
+    return json.dumps([d.get("id") or f"recNew{target[0]}{i}" for i, d in enumerate(docs)])
+
+
+def test_send_sync_reports_every_change(spark, scratch_dir):
+    from tests.conftest import data_root
+    from tidemark.plans.run import send_sync
+    from tidemark.sources.tables import load_sync_tables
+
+    tables = load_sync_tables(spark, str(data_root() / "sf0.001"))
+    out = send_sync(spark, tables, f"{scratch_dir}/run", echo_transport, requests_per_second=1000.0)
+    rows = out.collect()
+    plan_rows = (spark.read.parquet(f"{scratch_dir}/run/plan/clients").count()
+                 + spark.read.parquet(f"{scratch_dir}/run/plan/projects").count())
+    assert len(rows) == plan_rows
+    assert {r["status"] for r in rows} == {"ok"} and all(r["record_id"] for r in rows)
+    again = send_sync(spark, tables, f"{scratch_dir}/run", echo_transport, requests_per_second=1000.0)
+    assert again.count() == len(rows)  # a finished run sends nothing twice

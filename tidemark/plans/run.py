@@ -29,12 +29,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.batching import assign_batches
+from tidemark.operators.batching import assign_batches, batch_bodies, record_payloads, write_batches
 from tidemark.operators.fields import CLIENTS, PROJECTS, SyncSpec
 from tidemark.operators.reconcile import key_index, require_keys, target_keys, unmatched
 from tidemark.operators.rollup import project_financials
 from tidemark.plans.planning import client_index, client_sync_plan, project_sync_plan
 from tidemark.runtime import table_exists
+from tidemark.sinks.api import Transport, record_outcomes, send_batches
 from tidemark.sinks.table import apply_creates, apply_updates, mint_record_id
 from tidemark.sources.tables import SyncTables
 
@@ -220,3 +221,57 @@ def project_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataF
         spark, f"{run_dir}/state/projects/updated", tables.target_projects, plan, PROJECTS, "update", run
     )
     return apply_step(spark, f"{run_dir}/state/projects/created", updated, plan, PROJECTS, "create", run)
+
+
+def send_sync(
+    spark: SparkSession,
+    tables: SyncTables,
+    run_dir: str,
+    transport: Transport,
+    requests_per_second: float = 5.0,
+    writers: int = 1,
+) -> DataFrame:
+    """Run a sync against a record API: send each phase's batches, in order, through ``transport``.
+
+    Phases run one after another (client updates, client creates, project
+    updates, project creates); each phase's per-record outcomes are written
+    under ``run_dir/outcomes/<phase>`` before the next phase starts, and a
+    phase whose outcomes exist is not sent again when the run is resumed.
+    Returns all outcome rows: target, action, key, record_id, batch_no, status.
+    """
+    require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
+    require_keys(tables.target_projects, PROJECTS.key_column, "target_projects")
+    client_plan = stored(
+        spark,
+        f"{run_dir}/plan/clients",
+        lambda: client_sync_plan(tables.clients, tables.target_clients, validate=False),
+    )
+    project_plan = stored(
+        spark,
+        f"{run_dir}/plan/projects",
+        lambda: project_sync_plan(
+            project_financials(tables.entries, tables.projects, tables.clients),
+            tables.target_projects,
+            client_index(tables.target_clients, validate=False),
+            validate=False,
+        ),
+    )
+
+    def phase(plan: DataFrame, spec: SyncSpec, action: str) -> DataFrame:
+        def build() -> DataFrame:
+            changes = assign_batches(record_payloads(plan.where(F.col("action") == action), spec))
+            sent = send_batches(batch_bodies(changes), transport, requests_per_second, writers)
+            return record_outcomes(write_batches(changes), sent)
+
+        return stored(spark, f"{run_dir}/outcomes/{spec.target}-{action}", build)
+
+    parts = [
+        phase(client_plan, CLIENTS, "update"),
+        phase(client_plan, CLIENTS, "create"),
+        phase(project_plan, PROJECTS, "update"),
+        phase(project_plan, PROJECTS, "create"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
