@@ -53,7 +53,11 @@ def record_payloads(plan: DataFrame, spec: SyncSpec) -> DataFrame:
 def assign_batches(changes: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Add ``rank`` (1.. within target and action, by ``position``) and ``batch_no``."""
     ranked = with_position(
-        changes, [F.col("position").asc()], partition_by=["target", "action"], name="rank"
+        changes,
+        [F.col("position").asc()],
+        partition_by=["target", "action"],
+        name="rank",
+        few_groups=True,  # two targets times two actions
     )
     return ranked.withColumn(
         "batch_no", (F.floor((F.col("rank") - F.lit(1)) / F.lit(size)) + F.lit(1)).cast("long")

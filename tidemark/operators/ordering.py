@@ -22,11 +22,17 @@ def with_position(
     order: Sequence[Column],
     partition_by: Sequence[str] = (),
     name: str = "position",
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of each row under ``order`` within its group.
 
     ``order`` must be a total order (end it with a unique column) for the
     positions to be deterministic. Groups in ``partition_by`` compare null-safely.
+
+    The offsets table has one row per range partition and group present in
+    it, so without groups (or with ``few_groups``, for a small fixed set of
+    group values) its size is bounded by the partition count and it is
+    broadcast; the ranked rows are then never shuffled again.
     """
     groups = list(partition_by)
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
@@ -51,6 +57,8 @@ def with_position(
         "_tm_before", F.coalesce(F.sum("_tm_n").over(earlier), F.lit(0)).cast("long")
     )
 
+    if not groups or few_groups:
+        bounds = F.broadcast(bounds)
     cond = tagged["_tm_part"] == bounds["_tm_part"]
     for i, g in enumerate(groups):
         cond = cond & tagged[g].eqNullSafe(bounds[f"_tm_g{i}"])
