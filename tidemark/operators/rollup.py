@@ -160,26 +160,41 @@ def projects_newest_first(projects: DataFrame) -> DataFrame:
 def dropped_entries(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
     """Entries that no project total includes, each with why it is left out.
 
-    One left join of the entries to a per-project status decides all three
-    reasons, so the large side is shuffled (or streamed past a broadcast) once.
+    The project IDs the entries use are first reduced to distinct values (a
+    partial aggregate) and classified against projects and clients. Only the
+    entries of the few failing IDs are then picked out with a join against that
+    small set, which AQE broadcasts when its measured size allows, so the
+    entries table itself is not shuffled. Entries without a project need no join.
     """
     cl = clients.select(F.col("id").alias("_cid"))
-    status = (
+    known = (
         projects.select(F.col("id").alias("_pid"), F.col("client_id").alias("_client"))
         .join(cl, F.col("_client") == F.col("_cid"), "left")
         .select("_pid", F.col("_cid").isNotNull().alias("_client_known"))
     )
-    e = entries.select("id", "project_id", "hours")
-    reason = (
-        F.when(F.col("project_id").isNull(), F.lit("no_project"))
-        .when(F.col("_pid").isNull(), F.lit("unknown_project"))
-        .when(~F.col("_client_known"), F.lit("unknown_client"))
+    used = (
+        entries.select(F.col("project_id").alias("_used"))
+        .where(F.col("_used").isNotNull())
+        .distinct()
     )
-    return (
-        e.join(status, e["project_id"] == status["_pid"], "left")
-        .select("id", "project_id", "hours", reason.alias("reason"))
+    failing = (
+        used.join(known, used["_used"] == known["_pid"], "left")
+        .select(
+            F.col("_used").alias("_bad"),
+            F.when(F.col("_pid").isNull(), F.lit("unknown_project"))
+            .when(~F.col("_client_known"), F.lit("unknown_client"))
+            .alias("reason"),
+        )
         .where(F.col("reason").isNotNull())
     )
+    e = entries.select("id", "project_id", "hours")
+    with_reason = e.join(failing, e["project_id"] == failing["_bad"], "inner").select(
+        "id", "project_id", "hours", "reason"
+    )
+    no_project = e.where(F.col("project_id").isNull()).select(
+        "id", "project_id", "hours", F.lit("no_project").alias("reason")
+    )
+    return with_reason.unionByName(no_project)
 
 
 def dropped_projects(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
