@@ -4,11 +4,10 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 def data_root() -> Path:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
