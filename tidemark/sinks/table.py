@@ -102,3 +102,14 @@ def apply_creates(
 ) -> DataFrame:
     """The target after the plan's creates: all existing rows plus one new row per create."""
     return target.unionByName(created_records(target, plan, spec, run_id, run_time))
+
+
+def apply_plan(
+    target: DataFrame,
+    plan: DataFrame,
+    spec: SyncSpec,
+    run_id: str,
+    run_time: datetime,
+) -> DataFrame:
+    """The target after a whole plan: updates applied first, then creates appended."""
+    return apply_creates(apply_updates(target, plan, spec), plan, spec, run_id, run_time)
