@@ -164,3 +164,20 @@ def test_source_scan_rejects_wrong_types(spark, tmp_path):
     bad.write.parquet(f"{tmp_path}/time_entries.parquet")
     with pytest.raises(SchemaMismatch):
         jobs.source_scan(spark, str(tmp_path))
+
+
+def test_apply_plan_updates_then_creates(spark, edge_dir):
+    from datetime import datetime, timezone
+
+    from tidemark.operators.fields import CLIENTS
+    from tidemark.sinks.table import apply_plan
+    from tidemark.sources.tables import load_sync_tables
+
+    tables = load_sync_tables(spark, edge_dir)
+    plan = jobs.client_sync_plan(spark, edge_dir)
+    when = datetime(2027, 1, 1, tzinfo=timezone.utc)
+    after = {r["record_id"]: r for r in apply_plan(tables.target_clients, plan, CLIENTS, "run1", when).collect()}
+    assert len(after) == 9
+    assert after["recC2a"]["name"] == "Birch" and after["recC2z"]["name"] == "stale"
+    new = [r for r in after.values() if r["created_time"].year == 2027]
+    assert sorted(r["client_id"] for r in new) == ["3", "4", "5"]
