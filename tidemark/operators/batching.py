@@ -57,7 +57,6 @@ def assign_batches(changes: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
         [F.col("position").asc()],
         partition_by=["target", "action"],
         name="rank",
-        few_groups=True,  # two targets times two actions
     )
     return ranked.withColumn(
         "batch_no", (F.floor((F.col("rank") - F.lit(1)) / F.lit(size)) + F.lit(1)).cast("long")

@@ -2,68 +2,81 @@
 
 ``row_number()`` over a window with no ``PARTITION BY`` moves every row into a
 single partition. Here rows are range-partitioned and sorted on the ordering
-keys, tagged with their partition and in-partition index, and pinned with a
-reliable checkpoint. Per-partition row counts (one row per partition and group)
-then give each partition's offset, which a small join adds back.
+keys, tagged with their partition and in-partition index, and pinned as a
+table in the shared folder. The row count of each partition (and group) is a
+table with at most one row per range partition and group, so it is brought to
+the driver; the running offsets it gives are added back to every row, either
+as an array literal indexed by partition or, with groups, through a broadcast
+of that small table.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.runtime import pin
 
+# monotonically_increasing_id() puts the partition index above bit 33.
+_PARTITION_SHIFT = 33
+
 
 def with_position(
     df: DataFrame,
     order: Sequence[Column],
     partition_by: Sequence[str] = (),
     name: str = "position",
-    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``name``: the 1-based rank of each row under ``order`` within its group.
 
     ``order`` must be a total order (end it with a unique column) for the
-    positions to be deterministic. Groups in ``partition_by`` compare null-safely.
-
-    The offsets table has one row per range partition and group present in
-    it, so without groups (or with ``few_groups``, for a small fixed set of
-    group values) its size is bounded by the partition count and it is
-    broadcast; the ranked rows are then never shuffled again.
+    positions to be deterministic. Groups in ``partition_by`` compare
+    null-safely. Range partitioning splits a large group over many partitions,
+    so no group lands in one task.
     """
     groups = list(partition_by)
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    tagged = (
+    tagged = pin(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_tm_part", F.spark_partition_id())
         .withColumn("_tm_row", F.monotonically_increasing_id())
     )
-    tagged = pin(tagged)
-
-    renamed = [F.col(g).alias(f"_tm_g{i}") for i, g in enumerate(groups)]
-    bounds = tagged.groupBy(F.col("_tm_part"), *renamed).agg(
-        F.min("_tm_row").alias("_tm_first"), F.count(F.lit(1)).alias("_tm_n")
-    )
-    earlier = (
-        Window.partitionBy(*[f"_tm_g{i}" for i in range(len(groups))])
-        .orderBy("_tm_part")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    bounds = bounds.withColumn(
-        "_tm_before", F.coalesce(F.sum("_tm_n").over(earlier), F.lit(0)).cast("long")
+    counts = (
+        tagged.groupBy("_tm_part", *groups)
+        .agg(F.min("_tm_row").alias("_tm_first"), F.count(F.lit(1)).alias("_tm_n"))
+        .collect()
     )
+    running: dict[tuple, int] = defaultdict(int)
+    shifts = []
+    for row in sorted(counts, key=lambda r: (r["_tm_part"], r["_tm_first"])):
+        group = tuple(row[g] for g in groups)
+        # position = _tm_row + shift + 1 for every row of this partition and group
+        shifts.append((row["_tm_part"], group, running[group] - row["_tm_first"]))
+        running[group] += row["_tm_n"]
+
+    if not groups:
+        table = [0] * (max((s[0] for s in shifts), default=-1) + 1)
+        for part, _, shift in shifts:
+            table[part] = shift
+        shift_col = F.element_at(F.lit(table).cast("array<bigint>"), F.col("_tm_part") + 1)
+        out = tagged.withColumn(name, (F.col("_tm_row") + shift_col + F.lit(1)).cast("long"))
+        return out.select(*df.columns, name)
 
-    if not groups or few_groups:
-        bounds = F.broadcast(bounds)
-    cond = tagged["_tm_part"] == bounds["_tm_part"]
+    fields = [T.StructField("_tm_p", T.IntegerType()), T.StructField("_tm_shift", T.LongType())]
+    fields += [
+        T.StructField(f"_tm_g{i}", tagged.schema[g].dataType) for i, g in enumerate(groups)
+    ]
+    rows = [(part, shift, *group) for part, group, shift in shifts]
+    table = df.sparkSession.createDataFrame(rows, T.StructType(fields))
+    cond = tagged["_tm_part"] == table["_tm_p"]
     for i, g in enumerate(groups):
-        cond = cond & tagged[g].eqNullSafe(bounds[f"_tm_g{i}"])
-    out = tagged.join(bounds, cond, "inner").withColumn(
-        name,
-        (F.col("_tm_row") - F.col("_tm_first") + F.col("_tm_before") + F.lit(1)).cast("long"),
+        cond = cond & tagged[g].eqNullSafe(table[f"_tm_g{i}"])
+    out = tagged.join(F.broadcast(table), cond, "inner").withColumn(
+        name, (F.col("_tm_row") + F.col("_tm_shift") + F.lit(1)).cast("long")
     )
     return out.select(*df.columns, name)
