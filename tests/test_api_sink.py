@@ -68,8 +68,8 @@ def test_send_sync_reports_every_change(spark, scratch_dir):
     tables = load_sync_tables(spark, str(data_root() / "sf0.001"))
     out = send_sync(spark, tables, f"{scratch_dir}/run", echo_transport, requests_per_second=1000.0)
     rows = out.collect()
-    plan_rows = (spark.read.parquet(f"{scratch_dir}/run/plan/clients").count()
-                 + spark.read.parquet(f"{scratch_dir}/run/plan/projects").count())
+    plan_rows = (spark.read.parquet(f"{scratch_dir}/run/plan/clients/data-*").count()
+                 + spark.read.parquet(f"{scratch_dir}/run/plan/projects/data-*").count())
     assert len(rows) == plan_rows
     assert {r["status"] for r in rows} == {"ok"} and all(r["record_id"] for r in rows)
     again = send_sync(spark, tables, f"{scratch_dir}/run", echo_transport, requests_per_second=1000.0)

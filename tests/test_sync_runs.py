@@ -79,3 +79,20 @@ def test_minted_ids_are_stable_within_a_run(spark, edge_dir, scratch_dir):
     ids_b = {r["record_id"] for r in b.outcomes.where("action = 'create'").collect()}
     assert ids_a.isdisjoint(ids_b)  # a different run mints different IDs
     assert CLIENTS.target == "clients" and PROJECTS.target == "projects"
+
+
+def test_interrupted_step_is_written_again_beside_the_partial_attempt(spark, edge_dir, scratch_dir):
+    import os
+
+    tables = load_sync_tables(spark, edge_dir)
+    run_dir = f"{scratch_dir}/run"
+    # Made up for the test: what an interrupted write leaves, uncommitted files only.
+    partial = f"{run_dir}/plan/clients/data-interrupted/_temporary/0"
+    os.makedirs(partial)
+    with open(f"{partial}/part-00000.parquet", "wb") as fh:
+        fh.write(b"not a finished file")
+    result = sync_run.full_sync(spark, tables, run_dir)
+    assert result.client_plan.count() == 5
+    assert os.path.exists(partial)  # left in place, never deleted
+    attempts = sorted(os.listdir(f"{run_dir}/plan/clients"))
+    assert len(attempts) == 2 and "data-interrupted" in attempts

@@ -11,7 +11,7 @@ Order of work:
 4. Write the outcome rows: one per change, with its batch and status.
 
 Every step writes to its own folder under the run folder and is skipped when
-that folder already holds a committed table. Running ``full_sync`` again with
+that folder already holds a committed table; nothing is overwritten or deleted. Running ``full_sync`` again with
 the same run folder therefore finishes an interrupted run: finished steps are
 reused, the first unfinished one re-reads the state left by its predecessor,
 and creates are limited to keys still missing from the view, so no record is
@@ -60,12 +60,21 @@ class SyncResult:
 
 
 def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Return the table at ``path``, building and writing it first if it is not there yet."""
-    if not table_exists(spark, path):
-        df = build()
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    return spark.read.parquet(path)
+    """Return the table of step ``path``, building and writing it first if no attempt finished.
+
+    Every attempt writes a new folder ``<path>/data-<id>``; nothing is ever
+    overwritten or deleted. An attempt interrupted mid-write leaves only
+    Spark's uncommitted temporary files, which readers skip, so the committed
+    attempt (there is at most one, since later attempts see it and stop) is
+    what a glob over the attempts reads.
+    """
+    attempts = f"{path}/data-*"
+    if table_exists(spark, attempts):
+        return spark.read.parquet(attempts)
+    df = build()
+    location = f"{path}/data-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def open_run(spark: SparkSession, run_dir: str) -> RunInfo:

@@ -2,16 +2,20 @@
 
 Entries are read as an append-only file stream and summed per project in
 Spark's state store (update mode). Every micro-batch writes the totals it
-changed to ``<work_dir>/changes/batch=<id>``; replaying a batch after a crash
-overwrites the same folder, and the checkpoint at ``<work_dir>/checkpoint``
-holds the offsets and state, so after a restart no entry is counted twice or
-lost. The current totals are, per project, the row of the latest batch.
+changed to a new folder ``<work_dir>/changes/batch=<id>/attempt=<id>``. The
+checkpoint at ``<work_dir>/checkpoint`` holds the offsets and state, so after
+a restart no entry is counted twice or lost; a batch replayed after a crash
+recomputes the same totals from the same state, so an extra attempt of a
+batch repeats its rows without changing the result. The current totals are,
+per project, the row of the latest batch.
 Projects and clients are static tables joined after the stream, exactly as in
 the batch roll-up, so projects without entries keep null totals.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +58,8 @@ def start_totals_stream(entries: DataFrame, work_dir: str, available_now: bool =
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work_dir}/changes/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{work_dir}/changes/batch={batch_id}/attempt={attempt}")
 
     writer = (
         sums.writeStream.outputMode("update")
