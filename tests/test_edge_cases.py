@@ -181,3 +181,14 @@ def test_apply_plan_updates_then_creates(spark, edge_dir):
     assert after["recC2a"]["name"] == "Birch" and after["recC2z"]["name"] == "stale"
     new = [r for r in after.values() if r["created_time"].year == 2027]
     assert sorted(r["client_id"] for r in new) == ["3", "4", "5"]
+
+
+def test_two_updates_of_one_record_are_rejected(spark, edge_dir):
+    from tidemark.operators.fields import CLIENTS
+    from tidemark.sinks.table import ConflictingUpdates, apply_updates
+    from tidemark.sources.tables import load_sync_tables
+
+    plan = jobs.client_sync_plan(spark, edge_dir)
+    twice = plan.unionByName(plan.where(F.col("client_id") == "1"))
+    with pytest.raises(ConflictingUpdates):
+        apply_updates(load_sync_tables(spark, edge_dir).target_clients, twice, CLIENTS)
