@@ -9,8 +9,8 @@ named by ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -339,7 +339,7 @@ def same_run_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     result = sync_run.full_sync(spark, t, new_run_dir(spark, "linked-sync"), link_new_clients=True)
     created = result.client_plan.where(F.col("action") == "create").select(
-        sync_run.mint_record_id(CLIENTS, result.run.run_id).alias("_tm_new")
+        table_sink.mint_record_id(CLIENTS, result.run.run_id).alias("_tm_new")
     )
     plan = result.project_plan
     return plan.join(created, plan["client_link"][0] == created["_tm_new"], "left").select(

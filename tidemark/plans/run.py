@@ -1,4 +1,7 @@
-"""A whole sync run over table targets, written step by step so it can be resumed.
+"""Whole sync runs, written step by step so they can be resumed.
+
+``full_sync`` writes new versions of table targets; ``send_sync`` sends the
+same changes to a record API through a transport function.
 
 Order of work:
 
@@ -11,8 +14,9 @@ Order of work:
 4. Write the outcome rows: one per change, with its batch and status.
 
 Every step writes to its own folder under the run folder and is skipped when
-that folder already holds a committed table; nothing is overwritten or deleted. Running ``full_sync`` again with
-the same run folder therefore finishes an interrupted run: finished steps are
+that folder already holds a committed table; nothing is overwritten or
+deleted. Running ``full_sync`` again with the same run folder therefore
+finishes an interrupted run: finished steps are
 reused, the first unfinished one re-reads the state left by its predecessor,
 and creates are limited to keys still missing from the view, so no record is
 created twice. A run's ID and time are stored with it, so minted record IDs
@@ -39,9 +43,6 @@ from tidemark.sinks.api import Transport, record_outcomes, send_batches
 from tidemark.sinks.table import apply_creates, apply_updates, mint_record_id
 from tidemark.sources.tables import SyncTables
 
-STEPS = ("client_updates", "client_creates", "project_updates", "project_creates")
-
-
 @dataclass(frozen=True)
 class RunInfo:
     run_id: str
