@@ -74,3 +74,26 @@ def test_send_sync_reports_every_change(spark, scratch_dir):
     assert {r["status"] for r in rows} == {"ok"} and all(r["record_id"] for r in rows)
     again = send_sync(spark, tables, f"{scratch_dir}/run", echo_transport, requests_per_second=1000.0)
     assert again.count() == len(rows)  # a finished run sends nothing twice
+
+
+def test_creates_recheck_existing_keys(spark):
+    def lookup(target, keys):
+        # Made up for the test: the store already holds a record for key "2".
+        return {k: f"recOld{k}" for k in keys if k == "2"}
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting_transport(target, action, records):
+        calls.add(len(json.loads(records)))
+        return fake_transport(target, action, records)
+
+    out = {
+        r["batch_no"]: r
+        for r in send_batches(
+            bodies(spark), counting_transport, 100.0,
+            lookup=lookup, key_fields={"clients": "client_id"}, recheck="always",
+        ).collect()
+    }
+    assert out[1]["record_ids"] == ["recNew1", "recOld2"]
+    assert out[3]["record_ids"] == ["recNew3"]
+    assert calls.value == 3  # records 1, "fail" and 3 were sent; 2 was found

@@ -39,7 +39,7 @@ from tidemark.operators.reconcile import key_index, require_keys, target_keys, u
 from tidemark.operators.rollup import project_financials
 from tidemark.plans.planning import client_index, client_sync_plan, project_sync_plan
 from tidemark.runtime import table_exists
-from tidemark.sinks.api import Transport, record_outcomes, send_batches
+from tidemark.sinks.api import Lookup, Transport, record_outcomes, send_batches
 from tidemark.sinks.table import apply_creates, apply_updates, mint_record_id
 from tidemark.sources.tables import SyncTables
 
@@ -240,6 +240,8 @@ def send_sync(
     transport: Transport,
     requests_per_second: float = 5.0,
     writers: int = 1,
+    lookup: Lookup | None = None,
+    recheck: str = "retry",
 ) -> DataFrame:
     """Run a sync against a record API: send each phase's batches, in order, through ``transport``.
 
@@ -248,6 +250,8 @@ def send_sync(
     under ``run_dir/outcomes/<phase>`` before the next phase starts, and a
     phase whose outcomes exist is not sent again when the run is resumed.
     Returns all outcome rows: target, action, key, record_id, batch_no, status.
+    With ``lookup``, create batches skip keys the store already has (see
+    ``sinks.api.send_batches``).
     """
     require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
     require_keys(tables.target_projects, PROJECTS.key_column, "target_projects")
@@ -267,10 +271,23 @@ def send_sync(
         ),
     )
 
+    key_fields = {
+        spec.target: next(f.name for f in spec.fields if f.column == spec.key_column)
+        for spec in (CLIENTS, PROJECTS)
+    }
+
     def phase(plan: DataFrame, spec: SyncSpec, action: str) -> DataFrame:
         def build() -> DataFrame:
             changes = assign_batches(record_payloads(plan.where(F.col("action") == action), spec))
-            sent = send_batches(batch_bodies(changes), transport, requests_per_second, writers)
+            sent = send_batches(
+                batch_bodies(changes),
+                transport,
+                requests_per_second,
+                writers,
+                lookup=lookup,
+                key_fields=key_fields,
+                recheck=recheck,
+            )
             return record_outcomes(write_batches(changes), sent)
 
         return stored(spark, f"{run_dir}/outcomes/{spec.target}-{action}", build)

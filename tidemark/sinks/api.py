@@ -7,10 +7,15 @@ the record IDs the service returned, or 'failed' with the error. A failed batch
 does not stop later ones.
 
 The service's rate limit is global, so with ``writers`` parallel tasks each task
-waits ``writers / requests_per_second`` seconds between its calls. Record
-creates are not idempotent on the service side: a task that Spark retries may
-send its creates again, so create phases are at-least-once unless the
-transport itself de-duplicates.
+waits ``writers / requests_per_second`` seconds between its calls.
+
+Record creates are not idempotent on the service side: a task that Spark
+retries after losing an executor would send its creates again. Given a
+``lookup`` function (which keys already have records, and their IDs), a
+retried task first asks the service and sends only the records still missing;
+with ``recheck="always"`` every create batch does so, for example when a run
+is resumed after a crash that lost its outcome rows. Without ``lookup``,
+creates are at-least-once.
 """
 
 from __future__ import annotations
@@ -20,11 +25,14 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # transport(target, action, records_json) -> JSON array text of the affected record IDs.
 Transport = Callable[[str, str, str], str]
+# lookup(target, keys) -> {key: record_id} for the keys that already have a record.
+Lookup = Callable[[str, list[str]], dict[str, str]]
 
 OUTCOME_SCHEMA = (
     "target string, action string, batch_no bigint, status string, error string, "
@@ -39,11 +47,32 @@ def send_batches(
     writers: int = 1,
     clock: Callable[[], float] = time.monotonic,
     sleep: Callable[[float], None] = time.sleep,
+    lookup: Lookup | None = None,
+    key_fields: dict[str, str] | None = None,
+    recheck: str = "retry",
 ) -> DataFrame:
-    """Send ``bodies`` (target, action, batch_no, records) and return one outcome row per batch."""
+    """Send ``bodies`` (target, action, batch_no, records) and return one outcome row per batch.
+
+    ``key_fields`` names, per target, the field of a create document that holds
+    the business key (needed with ``lookup``).
+    """
     gap = writers / requests_per_second
+    keys_of = dict(key_fields or {})
+
+    def create(target: str, records: str, check: bool) -> list[str]:
+        if not check:
+            return json.loads(transport(target, "create", records))
+        docs = json.loads(records)
+        keys = [d["fields"][keys_of[target]] for d in docs]
+        found = lookup(target, keys)
+        missing = [d for d, k in zip(docs, keys) if k not in found]
+        sent = iter(json.loads(transport(target, "create", json.dumps(missing))) if missing else [])
+        return [found[k] if k in found else next(sent) for k in keys]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ctx = TaskContext.get()
+        retried = ctx is not None and ctx.attemptNumber() > 0
+        check = lookup is not None and (recheck == "always" or retried)
         last = None
         for frame in frames:
             out = []
@@ -54,7 +83,10 @@ def send_batches(
                         sleep(wait)
                 last = clock()
                 try:
-                    ids = json.loads(transport(row.target, row.action, row.records))
+                    if row.action == "create":
+                        ids = create(row.target, row.records, check)
+                    else:
+                        ids = json.loads(transport(row.target, row.action, row.records))
                     out.append((row.target, row.action, row.batch_no, "ok", None, ids))
                 except Exception as exc:  # the outcome row carries the failure
                     out.append((row.target, row.action, row.batch_no, "failed", repr(exc), None))
