@@ -3,11 +3,20 @@
 import json
 import time
 
+from pyspark.accumulators import AccumulatorParam
 from pyspark.sql import functions as F
 
 from tidemark.sinks.api import record_outcomes, send_batches
 
 
+class ListAccumulator(AccumulatorParam):
+    def zero(self, value):
+        return []
+
+    def addInPlace(self, a, b):
+        return a + b
+
+
 def fake_transport(target, action, records):
     # Made up for the test: fails the second batch and echoes invented record IDs.
     docs = json.loads(records)
@@ -97,3 +106,22 @@ def test_creates_recheck_existing_keys(spark):
     assert out[1]["record_ids"] == ["recNew1", "recOld2"]
     assert out[3]["record_ids"] == ["recNew3"]
     assert calls.value == 3  # records 1, "fail" and 3 were sent; 2 was found
+
+
+def test_batches_are_sent_in_order_across_arrow_chunks(spark):
+    sent = spark.sparkContext.accumulator([], ListAccumulator())
+
+    def recording_transport(target, action, records):
+        # Made up for the test: remembers the order of calls and invents IDs.
+        sent.add([json.loads(records)[0]["fields"]["client_id"]])
+        return json.dumps(["recX"])
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = [("clients", "create", n, json.dumps([{"fields": {"client_id": str(n)}}]))
+                for n in range(50, 0, -1)]
+        df = spark.createDataFrame(rows, "target string, action string, batch_no long, records string")
+        send_batches(df.repartition(5), recording_transport, 1e6).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sent.value == [str(n) for n in range(1, 51)]

@@ -76,7 +76,7 @@ def send_batches(
         last = None
         for frame in frames:
             out = []
-            for row in frame.sort_values(["target", "action", "batch_no"]).itertuples(index=False):
+            for row in frame.itertuples(index=False):
                 if last is not None:
                     wait = gap - (clock() - last)
                     if wait > 0:
@@ -94,7 +94,10 @@ def send_batches(
                 out, columns=["target", "action", "batch_no", "status", "error", "record_ids"]
             )
 
-    spread = bodies.repartitionByRange(writers, "target", "action", "batch_no")
+    # Each writer gets a contiguous range of batches, sorted, so it sends them in order.
+    spread = bodies.repartitionByRange(writers, "target", "action", "batch_no").sortWithinPartitions(
+        "target", "action", "batch_no"
+    )
     return spread.mapInPandas(run, OUTCOME_SCHEMA)
 
 
