@@ -5,9 +5,8 @@ single partition. Here rows are range-partitioned and sorted on the ordering
 keys, tagged with their partition and in-partition index, and pinned as a
 table in the shared folder. The row count of each partition (and group) is a
 table with at most one row per range partition and group, so it is brought to
-the driver; the running offsets it gives are added back to every row, either
-as an array literal indexed by partition or, with groups, through a broadcast
-of that small table.
+the driver; the running offsets it gives go back to every row through a
+broadcast of that small local table (no exchange, no extra job).
 """
 
 from __future__ import annotations
@@ -59,14 +58,6 @@ def with_position(
         shifts.append((row["_tm_part"], group, running[group] - row["_tm_first"]))
         running[group] += row["_tm_n"]
 
-    if not groups:
-        table = [0] * (max((s[0] for s in shifts), default=-1) + 1)
-        for part, _, shift in shifts:
-            table[part] = shift
-        shift_col = F.element_at(F.lit(table).cast("array<bigint>"), F.col("_tm_part") + 1)
-        out = tagged.withColumn(name, (F.col("_tm_row") + shift_col + F.lit(1)).cast("long"))
-        return out.select(*df.columns, name)
-
     fields = [T.StructField("_tm_p", T.IntegerType()), T.StructField("_tm_shift", T.LongType())]
     fields += [
         T.StructField(f"_tm_g{i}", tagged.schema[g].dataType) for i, g in enumerate(groups)
