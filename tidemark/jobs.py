@@ -76,50 +76,61 @@ def source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entry_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per time entry: project_id, hours * cost_rate and hours * billable_rate (null if a factor is null)."""
     return rollup.entry_amounts(_tables(spark, tables_dir).entries)
 
 
 def entries_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry amounts fully outer-joined to projects; unmatched entries and idle projects appear once."""
     t = _tables(spark, tables_dir)
     return rollup.join_entries(t.entries, t.projects)
 
 
 def projects_clients_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects with their owning client; a null or unknown client drops the project."""
     t = _tables(spark, tables_dir)
     return rollup.join_clients(t.projects, t.clients)
 
 
 def project_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded cost and billing sums per project with a known client; no entries gives null sums."""
     t = _tables(spark, tables_dir)
     return rollup.project_totals(t.entries, t.projects, t.clients)
 
 
 def project_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project source query: rounded totals per project with a known client, newest first."""
     return _financials(_tables(spark, tables_dir))
 
 
 def projects_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every project ranked newest first, undated projects at the top, ties by ID."""
     return rollup.projects_newest_first(_tables(spark, tables_dir).projects)
 
 
 def client_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client source query: every client ranked by name in code-point order, nulls last."""
     return rollup.client_list(_tables(spark, tables_dir).clients)
 
 
 def clients_by_collated_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client ranked by name under the root Unicode collation, nulls last."""
     return rollup.clients_by_collated_name(_tables(spark, tables_dir).clients)
 
 
 def client_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client mapped to the client table's fields: name, client_id as text, is_active."""
     return fields.client_fields(_tables(spark, tables_dir).clients)
 
 
 def dropped_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries no project total includes, with the reason (no, unknown project, unknown client)."""
     t = _tables(spark, tables_dir)
     return rollup.dropped_entries(t.entries, t.projects, t.clients)
 
 
 def dropped_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects left out because their client is null or unknown, with their entry counts."""
     t = _tables(spark, tables_dir)
     return rollup.dropped_projects(t.entries, t.projects, t.clients)
 
@@ -142,14 +153,17 @@ def target_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_key_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record per key of the client view, and how many records share the key."""
     return planning.client_index(_tables(spark, tables_dir).target_clients)
 
 
 def project_key_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record per key of the project view, and how many records share the key."""
     return planning.project_index(_tables(spark, tables_dir).target_projects)
 
 
 def matched_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose key has a record in the client view: the coming updates."""
     t = _tables(spark, tables_dir)
     return reconcile.matched(t.clients, planning.client_index(t.target_clients), "id").select(
         "id", "name", "is_active"
@@ -157,6 +171,7 @@ def matched_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients without a record in the client view: the coming creates."""
     t = _tables(spark, tables_dir)
     return reconcile.unmatched(t.clients, planning.client_index(t.target_clients), "id").select(
         "id", "name", "is_active"
@@ -164,6 +179,7 @@ def unmatched_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project totals whose key has a record in the project view: the coming updates."""
     t = _tables(spark, tables_dir)
     index = planning.project_index(t.target_projects)
     return reconcile.matched(_financials(t), index, "project_id").select(
@@ -172,6 +188,7 @@ def matched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project totals without a record in the project view: the coming creates."""
     t = _tables(spark, tables_dir)
     index = planning.project_index(t.target_projects)
     return reconcile.unmatched(_financials(t), index, "project_id").select(
@@ -180,12 +197,14 @@ def unmatched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client with the ID of its current record in the client view, or null."""
     t = _tables(spark, tables_dir)
     src = t.clients.select(F.col("id").alias("client_id"))
     return reconcile.attach_record_id(src, planning.client_index(t.target_clients), "client_id")
 
 
 def project_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project total with the ID of its current record in the project view, or null."""
     t = _tables(spark, tables_dir)
     index = planning.project_index(t.target_projects)
     src = rollup.rounded_totals(t.entries, t.projects, t.clients).select("project_id")
@@ -193,6 +212,7 @@ def project_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_client_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project total with the link to its client's current record, [null] when none."""
     t = _tables(spark, tables_dir)
     index = planning.client_index(t.target_clients)
     src = rollup.rounded_totals(t.entries, t.projects, t.clients).select("project_id", "client_id")
@@ -203,18 +223,22 @@ def project_client_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients split into updates and creates, with the record to update and the fields to write."""
     return _client_plan(_tables(spark, tables_dir))
 
 
 def project_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project totals split into updates and creates, linked to the client's pre-run record."""
     return _project_plan(_tables(spark, tables_dir))
 
 
 def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project table's fields for each planned change; only creates carry project_id."""
     return fields.project_fields(_project_plan(_tables(spark, tables_dir)))
 
 
 def record_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON document sent to the record store for each planned change."""
     t = _tables(spark, tables_dir)
     return (
         batching.record_payloads(_client_plan(t), CLIENTS)
@@ -224,29 +248,35 @@ def record_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target's updates and creates cut into batches of ten in plan order, with their keys."""
     return batching.write_batches(_changes(_tables(spark, tables_dir)))
 
 
 def batch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request body of each write batch: a JSON array of its record documents."""
     return batching.batch_bodies(_changes(_tables(spark, tables_dir)))
 
 
 def sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target: records fetched from the view, updates, creates and write batches of a run."""
     t = _tables(spark, tables_dir)
     return planning.sync_summary(t.target_clients, t.target_projects, _client_plan(t), _project_plan(t))
 
 
 def changed_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client updates that change at least one field, naming the fields."""
     t = _tables(spark, tables_dir)
     return fields.changed_fields(_client_plan(t), t.target_clients, CLIENTS)
 
 
 def changed_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project updates that change at least one field, naming the fields."""
     t = _tables(spark, tables_dir)
     return fields.changed_fields(_project_plan(t), t.target_projects, PROJECTS)
 
 
 def pending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects planned without a client link, and whether their client is created in the run."""
     t = _tables(spark, tables_dir)
     return planning.pending_links(_project_plan(t), _client_plan(t))
 
@@ -255,6 +285,7 @@ def pending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blank_target_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in either view without a key; any of them stops a sync."""
     t = _tables(spark, tables_dir)
     return audit.blank_keys(t.target_clients, "client_id", "clients").unionByName(
         audit.blank_keys(t.target_projects, "project_id", "projects")
@@ -262,6 +293,7 @@ def blank_target_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_target_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in a view that lose their key to a later record and are never touched."""
     t = _tables(spark, tables_dir)
     return audit.duplicate_records(t.target_clients, "client_id", "clients").unionByName(
         audit.duplicate_records(t.target_projects, "project_id", "projects")
@@ -269,6 +301,7 @@ def duplicate_target_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hidden_target_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hidden records whose key is in the source but on no visible record: created again."""
     t = _tables(spark, tables_dir)
     client_keys, project_keys = _source_keys(t)
     return audit.hidden_matches(t.target_clients, "client_id", "clients", client_keys).unionByName(
@@ -277,6 +310,7 @@ def hidden_target_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_target_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose key matches no source row; a sync keeps them."""
     t = _tables(spark, tables_dir)
     client_keys, project_keys = _source_keys(t)
     return audit.stale_records(t.target_clients, "client_id", "clients", client_keys).unionByName(
@@ -292,36 +326,43 @@ def _run_stamp() -> tuple[str, datetime]:
 
 
 def apply_client_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client table with the plan's updates applied; no row added or removed."""
     t = _tables(spark, tables_dir)
     return table_sink.apply_updates(t.target_clients, _client_plan(t), CLIENTS)
 
 
 def apply_client_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client table with one new record per planned create appended."""
     t = _tables(spark, tables_dir)
     run_id, run_time = _run_stamp()
     return table_sink.apply_creates(t.target_clients, _client_plan(t), CLIENTS, run_id, run_time)
 
 
 def apply_project_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project table with the plan's updates applied; project_id never rewritten."""
     t = _tables(spark, tables_dir)
     return table_sink.apply_updates(t.target_projects, _project_plan(t), PROJECTS)
 
 
 def apply_project_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project table with one new record per planned create appended."""
     t = _tables(spark, tables_dir)
     run_id, run_time = _run_stamp()
     return table_sink.apply_creates(t.target_projects, _project_plan(t), PROJECTS, run_id, run_time)
 
 
 def client_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client half of a run, written to a new run folder; returns the client table after it."""
     return sync_run.client_sync(spark, _tables(spark, tables_dir), new_run_dir(spark, "client-sync"))
 
 
 def project_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project half of a run, written to a new run folder; returns the project table after it."""
     return sync_run.project_sync(spark, _tables(spark, tables_dir), new_run_dir(spark, "project-sync"))
 
 
 def full_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A whole run into table targets in a new run folder; returns one outcome row per change."""
     return sync_run.full_sync(spark, _tables(spark, tables_dir), new_run_dir(spark, "full-sync")).outcomes
 
 
