@@ -40,11 +40,9 @@ def _client_plan(t: SyncTables) -> DataFrame:
 
 
 def _project_plan(t: SyncTables) -> DataFrame:
-    # Both views are checked before the plan is built.
-    reconcile.require_keys(t.target_clients, CLIENTS.key_column, "target_clients")
-    return planning.project_sync_plan(
-        _financials(t), t.target_projects, planning.client_index(t.target_clients)
-    )
+    # Both key indexes check their view for blank keys before the plan is built.
+    clients_index = planning.client_index(t.target_clients)
+    return planning.project_sync_plan(_financials(t), t.target_projects, clients_index)
 
 
 def _changes(t: SyncTables) -> DataFrame:
