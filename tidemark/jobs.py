@@ -45,10 +45,25 @@ def _project_plan(t: SyncTables) -> DataFrame:
     return planning.project_sync_plan(_financials(t), t.target_projects, clients_index)
 
 
+def _plans(t: SyncTables) -> tuple[DataFrame, DataFrame]:
+    """Both plans, with each view checked for blank keys once."""
+    reconcile.require_keys(t.target_clients, CLIENTS.key_column, "target_clients")
+    reconcile.require_keys(t.target_projects, PROJECTS.key_column, "target_projects")
+    client_plan = planning.client_sync_plan(t.clients, t.target_clients, validate=False)
+    project_plan = planning.project_sync_plan(
+        _financials(t),
+        t.target_projects,
+        planning.client_index(t.target_clients, validate=False),
+        validate=False,
+    )
+    return client_plan, project_plan
+
+
 def _changes(t: SyncTables) -> DataFrame:
     """Both plans as record documents, ranked into write batches."""
-    docs = batching.record_payloads(_client_plan(t), CLIENTS).unionByName(
-        batching.record_payloads(_project_plan(t), PROJECTS)
+    client_plan, project_plan = _plans(t)
+    docs = batching.record_payloads(client_plan, CLIENTS).unionByName(
+        batching.record_payloads(project_plan, PROJECTS)
     )
     return batching.assign_batches(docs)
 
@@ -237,10 +252,10 @@ def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON document sent to the record store for each planned change."""
-    t = _tables(spark, tables_dir)
+    client_plan, project_plan = _plans(_tables(spark, tables_dir))
     return (
-        batching.record_payloads(_client_plan(t), CLIENTS)
-        .unionByName(batching.record_payloads(_project_plan(t), PROJECTS))
+        batching.record_payloads(client_plan, CLIENTS)
+        .unionByName(batching.record_payloads(project_plan, PROJECTS))
         .drop("position")
     )
 
@@ -258,7 +273,10 @@ def batch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target: records fetched from the view, updates, creates and write batches of a run."""
     t = _tables(spark, tables_dir)
-    return planning.sync_summary(t.target_clients, t.target_projects, _client_plan(t), _project_plan(t))
+    client_plan, project_plan = _plans(t)
+    return planning.sync_summary(
+        t.target_clients, t.target_projects, client_plan, project_plan, validate=False
+    )
 
 
 def changed_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,8 +293,8 @@ def changed_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects planned without a client link, and whether their client is created in the run."""
-    t = _tables(spark, tables_dir)
-    return planning.pending_links(_project_plan(t), _client_plan(t))
+    client_plan, project_plan = _plans(_tables(spark, tables_dir))
+    return planning.pending_links(project_plan, client_plan)
 
 
 # Checks on the targets
