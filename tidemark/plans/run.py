@@ -208,7 +208,9 @@ def client_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFr
     require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
     run = open_run(spark, run_dir)
     plan = stored(
-        spark, f"{run_dir}/plan/clients", lambda: client_sync_plan(tables.clients, tables.target_clients)
+        spark,
+        f"{run_dir}/plan/clients",
+        lambda: client_sync_plan(tables.clients, tables.target_clients, validate=False),
     )
     updated = apply_step(
         spark, f"{run_dir}/state/clients/updated", tables.target_clients, plan, CLIENTS, "update", run
@@ -224,7 +226,12 @@ def project_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataF
 
     def plan_projects() -> DataFrame:
         fin = project_financials(tables.entries, tables.projects, tables.clients)
-        return project_sync_plan(fin, tables.target_projects, client_index(tables.target_clients))
+        return project_sync_plan(
+            fin,
+            tables.target_projects,
+            client_index(tables.target_clients, validate=False),
+            validate=False,
+        )
 
     plan = stored(spark, f"{run_dir}/plan/projects", plan_projects)
     updated = apply_step(
