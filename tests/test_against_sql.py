@@ -17,6 +17,8 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sql.names())
 def test_job_matches_sql(spark, name, scale):
+    if not (data_root() / scale).is_dir():
+        pytest.skip(f"no {scale} tables in this data folder")
     tables_dir = str(data_root() / scale)
     try:
         df = getattr(jobs, name)(spark, tables_dir)
