@@ -12,7 +12,7 @@ import sentencepiece
 
 from tests.llm.texts import ODD
 from tidemark.llm.pieces import lattice, load_pieces
-from tidemark.llm.sampling import decode_segmentations, sample_pieces, sample_segmentations
+from tidemark.llm.sampling import Known, decode_segmentations, sample_pieces, sample_segmentations
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_cuts_are_drawn_by_weight(model):
     graph = lattice(pieces, data, np.array([0]), np.array([len(text)]))
     assert np.exp(graph.total[graph.last[0]]) == pytest.approx(sum(cuts.values()))
     n = 40_000
-    ids, offsets = sample_pieces(pieces, pa.array(["thers"] * n), np.arange(n, dtype=np.uint64))
+    ids, offsets = sample_pieces(Known(pieces), pa.array(["thers"] * n), np.arange(n, dtype=np.uint64))
     drawn = Counter(tuple(pieces.data[pieces.offsets[i] : pieces.offsets[i + 1]].tobytes() for i in ids[a:b]) for a, b in itertools.pairwise(offsets))
     assert set(drawn) <= set(cuts)
     for cut, w in cuts.items():
