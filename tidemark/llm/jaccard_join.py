@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.joins import spare_shuffle
 from tidemark.llm.text import key_groups, mix, row_slices, shingle_sets
 from tidemark.runtime import pin
 
@@ -206,7 +207,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
     unit = ["cluster", "block_a", "block_b"]
     links = pin(
-        rows.join(placed, "doc").repartition(*unit).sortWithinPartitions(*unit)
+        rows.join(spare_shuffle(pin(placed)), "doc").repartition(*unit).sortWithinPartitions(*unit)
         .mapInArrow(_join_cluster(n, percent), "doc long, other long, links long")
     )
     groups = connected_components(links.select("doc", "other"))
