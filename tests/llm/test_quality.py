@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.llm.texts import ODD, WORD
-from tidemark.llm.quality import fit_languages, judge
+from tidemark.llm.quality import fit_languages, judge, keep_good
 
 ENGLISH = "the cat of the house and a dog in the garden is what we see that it was for you on this day with all of the others "
 GERMAN = "der Hund und die Katze in dem Haus von den Leuten ist das was wir sehen mit der Frau auf dem Weg zu sich und nicht "
@@ -48,6 +48,14 @@ def test_junk_is_far_from_every_language(documents):
     assert all(found[i].kept or found[i].base_failed for i in (*range(100, 120), *range(200, 220)))
 
 
+def test_keeps_the_rows_that_pass(documents):
+    languages = fit_languages(documents)
+    rows = documents.withColumnRenamed("lang", "quality")
+    good = {r.doc_id for r in judge(documents, languages).collect() if r.quality.kept}
+    kept = keep_good(rows, languages)
+    assert kept.columns == rows.columns and {r.doc_id for r in kept.collect()} == good
+
+
 def test_empty_table_has_no_languages(documents):
     empty = documents.limit(0)
     assert fit_languages(empty) == [] and judge(empty, []).collect() == []

@@ -210,3 +210,12 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
     }
     quality = F.struct(*[value.alias(name) for name, value in measures.items()]).alias("quality")
     return rows.select(*[c for c in docs.columns if c != "quality"], quality)
+
+
+def keep_good(docs: DataFrame, languages: list[Language], text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with their columns as they are."""
+    judged = judge(docs.withColumnRenamed("quality", "_quality"), languages, text_column)
+    # A filter would be moved down to the scan with every step of the verdict written out in it, many
+    # times over. Exploding an array that rejected rows lack keeps the same rows and computes each step once.
+    kept = judged.select("*", F.explode(F.when(F.col("quality.kept"), F.array(F.lit(0)))).alias("_kept"))
+    return kept.select(*[F.col("_quality").alias(c) if c == "quality" else F.col(c) for c in docs.columns])
