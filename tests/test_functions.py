@@ -10,10 +10,10 @@ from tidemark.functions import as_link, is_blank_key, money
 
 
 def test_money_rounds_like_a_numeric_cast(spark):
-    values = [1.005, 2.675, -0.125, 1.0049999999999997, 0.0, None, math.nan, math.inf, 1e20, 12345.675]
+    values = [1.005, 2.675, -0.125, 1.0049999999999997, 0.0, None, math.nan, math.inf, -math.inf, 1e20, -3e21, 12345.675]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(money("x")).collect()]
-    assert got == [1.01, 2.68, -0.13, 1.01, 0.0, None, None, None, None, 12345.68]
+    assert got == [1.01, 2.68, -0.13, 1.01, 0.0, None, None, None, None, 1e20, -3e21, 12345.68]
 
 
 def test_links_and_blank_keys(spark):

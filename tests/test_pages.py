@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
+
 from tidemark import schemas
 from tidemark.operators.fields import CLIENTS
 from tidemark.plans.planning import client_index
 from tidemark.sources import read_landed_pages
+from tidemark.sources.pages import IncompletePages
 
 
 def test_pages_become_a_snapshot_in_view_order(spark, scratch_dir):
@@ -33,3 +36,22 @@ def test_pages_become_a_snapshot_in_view_order(spark, scratch_dir):
     assert rows[3]["client_id"] == "9 " and all(r["in_view"] for r in rows)
     index = {r["key"]: r["record_id"] for r in client_index(snap).collect()}
     assert index["7"] == "rec002"  # the later record of a shared key is current
+
+
+@pytest.mark.parametrize("numbers", [[0, 2], [0, 1, 1], [2, 3], [0, None]])
+def test_missing_and_repeated_pages_are_errors(spark, scratch_dir, numbers):
+    # Made up for the test: pages of one record each.
+    record = {"id": "rec1", "createdTime": "2024-01-02T03:04:05.000Z", "fields": {"client_id": "7"}}
+    with open(f"{scratch_dir}/pages.json", "w") as fh:
+        for n in numbers:
+            fh.write(json.dumps({"page": n, "records": [record]}) + "\n")
+    with pytest.raises(IncompletePages):
+        read_landed_pages(spark, f"{scratch_dir}/pages.json", CLIENTS, schemas.TARGET_CLIENTS)
+
+
+def test_cut_page_is_an_error(spark, scratch_dir):
+    # Made up for the test: the second page is deliberately cut short.
+    with open(f"{scratch_dir}/pages.json", "w") as fh:
+        fh.write('{"page": 0, "records": []}\n{"page": 1, "records": [{"id": "rec')
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILFAST"):
+        read_landed_pages(spark, f"{scratch_dir}/pages.json", CLIENTS, schemas.TARGET_CLIENTS).collect()

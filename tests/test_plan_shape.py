@@ -46,3 +46,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     scans = [line for line in plan_text(df).splitlines() if line.startswith("ReadSchema")]
     assert len(scans) == 3 and not any("notes" in s or "user_id" in s for s in scans)
     assert "PushedFilters: [IsNotNull(project_id)]" in plan_text(df)
+
+
+@pytest.mark.parametrize("name", ["sync_summary", "pending_links"])
+def test_counts_and_links_do_not_read_the_entries(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, str(data_root() / "sf0.001")))
+    assert "time_entries.parquet" not in plan and "target_projects.parquet" in plan

@@ -96,3 +96,20 @@ def test_interrupted_step_is_written_again_beside_the_partial_attempt(spark, edg
     assert os.path.exists(partial)  # left in place, never deleted
     attempts = sorted(os.listdir(f"{run_dir}/plan/clients"))
     assert len(attempts) == 2 and "data-interrupted" in attempts
+
+
+def test_half_committed_step_is_not_taken_for_a_finished_one(spark, edge_dir, scratch_dir):
+    tables = load_sync_tables(spark, edge_dir)
+    whole = sync_run.full_sync(spark, tables, f"{scratch_dir}/whole")
+    # Made up for the test: a stop while files were moved into place left only some of them.
+    part = tables.target_projects.limit(1)
+    part.write.parquet(f"{scratch_dir}/half/state/projects/updated/data-stopped")
+    resumed = sync_run.full_sync(spark, tables, f"{scratch_dir}/half")
+    kept = [c for c in resumed.projects.columns if c not in ("record_id", "client_link", "created_time")]
+
+    def rows(result):
+        return sorted(map(str, result.projects.select(*kept).collect()))
+
+    assert rows(resumed) == rows(whole)
+    ids = {r["record_id"] for r in resumed.projects.unionByName(resumed.clients, allowMissingColumns=True).collect()}
+    assert {r["record_id"] for r in resumed.outcomes.collect()} <= ids

@@ -1,5 +1,5 @@
 """Column functions shared by the roll-up, reconcile and payload steps."""
 
-from tidemark.functions.scalar import as_key, as_link, as_number, is_blank_key, money
+from tidemark.functions.scalar import as_key, as_link, is_blank_key, money
 
-__all__ = ["as_key", "as_link", "as_number", "is_blank_key", "money"]
+__all__ = ["as_key", "as_link", "is_blank_key", "money"]

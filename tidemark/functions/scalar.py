@@ -13,11 +13,14 @@ def money(col: Column | str, scale: int = 2) -> Column:
     float-to-numeric cast keeps), read back as an exact decimal, and then
     rounded half away from zero. A plain ``round(double, 2)`` works on the
     binary value and takes 1.0049999999999997 to 1.00 instead of 1.01.
-    NaN, infinities and values of 1e20 or more give null.
+    From 1e15 on, 15 digits leave no cents, and the written value is the result.
+    NaN and infinities give null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    exact = F.format_string("%.14e", c).try_cast("decimal(38,18)")
-    return F.round(exact, scale).cast("double")
+    written = F.format_string("%.14e", c)
+    rounded = F.round(written.try_cast("decimal(38,18)"), scale).cast("double")
+    finite = F.abs(c) < F.lit(float("inf"))
+    return F.when(F.abs(c) < 1e15, rounded).when(finite, written.try_cast("double"))
 
 
 def as_key(col: Column | str) -> Column:
@@ -26,12 +29,6 @@ def as_key(col: Column | str) -> Column:
     return c.cast("string")
 
 
-def as_number(col: Column | str) -> Column:
-    """A rounded amount as a double for the record store; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("double")
-
-
 def as_link(col: Column | str) -> Column:
     """A linked-record field: a one-element array, ``[null]`` when there is no record."""
     c = F.col(col) if isinstance(col, str) else col

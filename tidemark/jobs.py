@@ -35,23 +35,28 @@ def _financials(t: SyncTables) -> DataFrame:
     return rollup.project_financials(t.entries, t.projects, t.clients)
 
 
-def _client_plan(t: SyncTables) -> DataFrame:
-    return planning.client_sync_plan(t.clients, t.target_clients)
+def _totals(t: SyncTables, ranked: bool) -> DataFrame:
+    """Project totals, with their position only where it is returned or needed: it takes a global sort."""
+    return _financials(t) if ranked else rollup.rounded_totals(t.entries, t.projects, t.clients)
 
 
-def _project_plan(t: SyncTables) -> DataFrame:
+def _client_plan(t: SyncTables, ranked: bool = True) -> DataFrame:
+    return planning.client_sync_plan(t.clients, t.target_clients, ranked=ranked)
+
+
+def _project_plan(t: SyncTables, ranked: bool = True) -> DataFrame:
     # Both key indexes check their view for blank keys before the plan is built.
     clients_index = planning.client_index(t.target_clients)
-    return planning.project_sync_plan(_financials(t), t.target_projects, clients_index)
+    return planning.project_sync_plan(_totals(t, ranked), t.target_projects, clients_index)
 
 
-def _plans(t: SyncTables) -> tuple[DataFrame, DataFrame]:
+def _plans(t: SyncTables, ranked: bool = True) -> tuple[DataFrame, DataFrame]:
     """Both plans, with each view checked for blank keys once."""
     reconcile.require_keys(t.target_clients, CLIENTS.key_column, "target_clients")
     reconcile.require_keys(t.target_projects, PROJECTS.key_column, "target_projects")
-    client_plan = planning.client_sync_plan(t.clients, t.target_clients, validate=False)
+    client_plan = planning.client_sync_plan(t.clients, t.target_clients, validate=False, ranked=ranked)
     project_plan = planning.project_sync_plan(
-        _financials(t),
+        _totals(t, ranked),
         t.target_projects,
         planning.client_index(t.target_clients, validate=False),
         validate=False,
@@ -195,7 +200,7 @@ def matched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project totals whose key has a record in the project view: the coming updates."""
     t = _tables(spark, tables_dir)
     index = planning.project_index(t.target_projects)
-    return reconcile.matched(_financials(t), index, "project_id").select(
+    return reconcile.matched(_totals(t, ranked=False), index, "project_id").select(
         "project_id", "project_name", "total_cost", "total_billing"
     )
 
@@ -204,7 +209,7 @@ def unmatched_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project totals without a record in the project view: the coming creates."""
     t = _tables(spark, tables_dir)
     index = planning.project_index(t.target_projects)
-    return reconcile.unmatched(_financials(t), index, "project_id").select(
+    return reconcile.unmatched(_totals(t, ranked=False), index, "project_id").select(
         "project_id", "project_name", "total_cost", "total_billing"
     )
 
@@ -247,16 +252,14 @@ def project_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project table's fields for each planned change; only creates carry project_id."""
-    return fields.project_fields(_project_plan(_tables(spark, tables_dir)))
+    return fields.project_fields(_project_plan(_tables(spark, tables_dir), ranked=False))
 
 
 def record_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON document sent to the record store for each planned change."""
-    client_plan, project_plan = _plans(_tables(spark, tables_dir))
-    return (
-        batching.record_payloads(client_plan, CLIENTS)
-        .unionByName(batching.record_payloads(project_plan, PROJECTS))
-        .drop("position")
+    client_plan, project_plan = _plans(_tables(spark, tables_dir), ranked=False)
+    return batching.record_payloads(client_plan, CLIENTS).unionByName(
+        batching.record_payloads(project_plan, PROJECTS)
     )
 
 
@@ -273,7 +276,7 @@ def batch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per target: records fetched from the view, updates, creates and write batches of a run."""
     t = _tables(spark, tables_dir)
-    client_plan, project_plan = _plans(t)
+    client_plan, project_plan = _plans(t, ranked=False)
     return planning.sync_summary(
         t.target_clients, t.target_projects, client_plan, project_plan, validate=False
     )
@@ -282,18 +285,18 @@ def sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changed_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client updates that change at least one field, naming the fields."""
     t = _tables(spark, tables_dir)
-    return fields.changed_fields(_client_plan(t), t.target_clients, CLIENTS)
+    return fields.changed_fields(_client_plan(t, ranked=False), t.target_clients, CLIENTS)
 
 
 def changed_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project updates that change at least one field, naming the fields."""
     t = _tables(spark, tables_dir)
-    return fields.changed_fields(_project_plan(t), t.target_projects, PROJECTS)
+    return fields.changed_fields(_project_plan(t, ranked=False), t.target_projects, PROJECTS)
 
 
 def pending_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects planned without a client link, and whether their client is created in the run."""
-    client_plan, project_plan = _plans(_tables(spark, tables_dir))
+    client_plan, project_plan = _plans(_tables(spark, tables_dir), ranked=False)
     return planning.pending_links(project_plan, client_plan)
 
 
@@ -344,7 +347,7 @@ def _run_stamp() -> tuple[str, datetime]:
 def apply_client_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client table with the plan's updates applied; no row added or removed."""
     t = _tables(spark, tables_dir)
-    return table_sink.apply_updates(t.target_clients, _client_plan(t), CLIENTS)
+    return table_sink.apply_updates(t.target_clients, _client_plan(t, ranked=False), CLIENTS)
 
 
 def apply_client_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +360,7 @@ def apply_client_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_project_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project table with the plan's updates applied; project_id never rewritten."""
     t = _tables(spark, tables_dir)
-    return table_sink.apply_updates(t.target_projects, _project_plan(t), PROJECTS)
+    return table_sink.apply_updates(t.target_projects, _project_plan(t, ranked=False), PROJECTS)
 
 
 def apply_project_creates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,13 +40,13 @@ def payload(spec: SyncSpec) -> Column:
 
 
 def record_payloads(plan: DataFrame, spec: SyncSpec) -> DataFrame:
-    """One row per planned change: ``target, action, key, payload`` (plus ``position``)."""
+    """One row per planned change: ``target, action, key, payload`` (plus ``position`` if the plan has it)."""
     return plan.select(
         F.lit(spec.target).alias("target"),
         F.col("action"),
         F.col(spec.key_column).alias("key"),
         payload(spec).alias("payload"),
-        F.col("position"),
+        *[c for c in plan.columns if c == "position"],
     )
 
 

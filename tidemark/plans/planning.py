@@ -22,7 +22,7 @@ from tidemark.operators.reconcile import (
     resolve_link,
     target_keys,
 )
-from tidemark.operators.rollup import client_list
+from tidemark.operators.rollup import client_fields_source, client_list
 
 
 def client_index(target_clients: DataFrame, validate: bool = True) -> DataFrame:
@@ -42,17 +42,20 @@ def _action() -> F.Column:
 
 
 def client_sync_plan(
-    clients: DataFrame, target_clients: DataFrame, validate: bool = True
+    clients: DataFrame, target_clients: DataFrame, validate: bool = True, ranked: bool = True
 ) -> DataFrame:
     """Clients split into updates and creates against the client view.
 
     Columns: ``client_id`` (text), ``action``, ``record_id``, ``name``, ``is_active``, ``position``.
-    ``validate=False`` skips the blank-key check when the caller has made it.
+    ``validate=False`` skips the blank-key check when the caller has made it;
+    ``ranked=False`` leaves out ``position``, and with it a global sort.
     """
     index = client_index(target_clients, validate)
-    src = client_list(clients).withColumn("client_id", as_key("client_id"))
+    rows = client_list(clients) if ranked else client_fields_source(clients)
+    src = rows.withColumn("client_id", as_key("client_id"))
+    position = ["position"] if ranked else []
     return attach_record_id(src, index, "client_id").select(
-        "client_id", _action().alias("action"), "record_id", "name", "is_active", "position"
+        "client_id", _action().alias("action"), "record_id", "name", "is_active", *position
     )
 
 
@@ -66,9 +69,11 @@ def project_sync_plan(
 
     ``clients_index`` is the client key index the links come from; for a plain
     run it is the client view as it was before the run, so a project whose
-    client is created in the same run gets the link ``[null]``.
+    client is created in the same run gets the link ``[null]``. The plan has a
+    ``position`` if ``financials`` has one.
     """
     index = project_index(target_projects, validate)
+    position = [c for c in financials.columns if c == "position"]
     fin = financials.select(
         as_key("project_id").alias("project_id"),
         as_key("client_id").alias("client_id"),
@@ -76,7 +81,7 @@ def project_sync_plan(
         "is_active",
         "total_cost",
         "total_billing",
-        "position",
+        *position,
     )
     with_record = attach_record_id(fin, index, "project_id")
     linked = resolve_link(with_record, clients_index, "client_id")
@@ -90,7 +95,7 @@ def project_sync_plan(
         "client_id",
         "total_cost",
         "total_billing",
-        "position",
+        *position,
     )
 
 

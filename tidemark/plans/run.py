@@ -14,7 +14,7 @@ Order of work:
 4. Write the outcome rows: one per change, with its batch and status.
 
 Every step writes to its own folder under the run folder and is skipped when
-that folder already holds a committed table; nothing is overwritten or
+an attempt is recorded as finished; nothing is overwritten or
 deleted. Running ``full_sync`` again with the same run folder therefore
 finishes an interrupted run: finished steps are
 reused, the first unfinished one re-reads the state left by its predecessor,
@@ -35,7 +35,13 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.batching import assign_batches, batch_bodies, record_payloads, write_batches
 from tidemark.operators.fields import CLIENTS, PROJECTS, SyncSpec
-from tidemark.operators.reconcile import key_index, require_keys, target_keys, unmatched
+from tidemark.operators.reconcile import (
+    attach_record_id,
+    key_index,
+    require_keys,
+    target_keys,
+    unmatched,
+)
 from tidemark.operators.rollup import project_financials
 from tidemark.plans.planning import client_index, client_sync_plan, project_sync_plan
 from tidemark.runtime import table_exists
@@ -64,18 +70,22 @@ def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Da
     """Return the table of step ``path``, building and writing it first if no attempt finished.
 
     Every attempt writes a new folder ``<path>/data-<id>``; nothing is ever
-    overwritten or deleted. An attempt interrupted mid-write leaves only
-    Spark's uncommitted temporary files, which readers skip, so the committed
-    attempt (there is at most one, since later attempts see it and stop) is
-    what a glob over the attempts reads.
+    overwritten or deleted. Spark moves a table's files into place one by one, so
+    a stop can leave some of them. Once a write has returned, the attempt is
+    therefore named in a table of one row and one file beside the step, and only
+    a named attempt is reused.
     """
-    attempts = f"{path}/data-*"
-    if table_exists(spark, attempts):
-        return spark.read.parquet(attempts)
+    finished = f"{path}.finished"
+    if table_exists(spark, f"{finished}/*"):
+        attempt = spark.read.parquet(f"{finished}/*").agg(F.min("attempt")).first()[0]
+        if attempt is not None:
+            return spark.read.parquet(f"{path}/{attempt}")
     df = build()
-    location = f"{path}/data-{uuid.uuid4().hex}"
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    attempt = f"data-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{attempt}")
+    marker = spark.range(1).select(F.lit(attempt).alias("attempt"))
+    marker.coalesce(1).write.parquet(f"{finished}/{attempt}")
+    return spark.read.schema(df.schema).parquet(f"{path}/{attempt}")
 
 
 def open_run(spark: SparkSession, run_dir: str) -> RunInfo:
@@ -119,14 +129,24 @@ def apply_step(
     )
 
 
-def outcome_rows(client_plan: DataFrame, project_plan: DataFrame, run: RunInfo) -> DataFrame:
-    """One row per change written to a table target: all batches succeed."""
+def outcome_rows(
+    client_plan: DataFrame, project_plan: DataFrame, clients: DataFrame, projects: DataFrame, run: RunInfo
+) -> DataFrame:
+    """One row per change written to a table target: all batches succeed.
+
+    ``clients`` and ``projects`` are the targets after the run. A create that was
+    left out, because its key had gained a record by then, names that record.
+    """
 
-    def changes(plan: DataFrame, spec: SyncSpec) -> DataFrame:
+    def changes(plan: DataFrame, after: DataFrame, spec: SyncSpec) -> DataFrame:
+        index = key_index(target_keys(after, spec.key_column, spec.target, validate=False))
+        rows = attach_record_id(plan, index, spec.key_column, "_tm_current")
+        minted = after.select(F.col("record_id").alias("_tm_minted"))
+        rows = rows.join(minted, mint_record_id(spec, run.run_id) == F.col("_tm_minted"), "left")
         record = F.when(F.col("action") == "update", F.col("record_id")).otherwise(
-            mint_record_id(spec, run.run_id)
+            F.coalesce("_tm_minted", "_tm_current")
         )
-        return plan.select(
+        return rows.select(
             F.lit(spec.target).alias("target"),
             "action",
             F.col(spec.key_column).alias("key"),
@@ -135,7 +155,7 @@ def outcome_rows(client_plan: DataFrame, project_plan: DataFrame, run: RunInfo)
         )
 
     batched = assign_batches(
-        changes(client_plan, CLIENTS).unionByName(changes(project_plan, PROJECTS))
+        changes(client_plan, clients, CLIENTS).unionByName(changes(project_plan, projects, PROJECTS))
     )
     return batched.select(
         "target", "action", "key", "record_id", "batch_no", F.lit("ok").alias("status")
@@ -190,7 +210,9 @@ def full_sync(
         spark, f"{run_dir}/state/projects/created", projects_updated, project_plan, PROJECTS, "create", run
     )
     outcomes = stored(
-        spark, f"{run_dir}/outcomes", lambda: outcome_rows(client_plan, project_plan, run)
+        spark,
+        f"{run_dir}/outcomes",
+        lambda: outcome_rows(client_plan, project_plan, clients_done, projects_done, run),
     )
     return SyncResult(
         outcomes=outcomes,

@@ -36,6 +36,32 @@ def page_schema(spec: SyncSpec, declared: T.StructType, extra: dict[str, str]) -
     )
 
 
+class IncompletePages(ValueError):
+    """The landed pages are not each page of the view exactly once."""
+
+
+def require_all_pages(pages: DataFrame, path: str) -> None:
+    """Fail when a page number is missing, repeated or null, or a page has no list of records.
+
+    Numbers run from 0 or 1 without a gap. A lost last page can't be seen here.
+    """
+    found = pages.agg(
+        F.count("*").alias("pages"),
+        F.count_distinct("page").alias("numbers"),
+        F.min("page").alias("first"),
+        F.max("page").alias("last"),
+        F.count("records").alias("lists"),
+    ).first()
+    if not found["pages"]:
+        return
+    whole = found["pages"] == found["numbers"] == found["lists"] and found["first"] in (0, 1)
+    if not whole or found["last"] - found["first"] + 1 != found["pages"]:
+        raise IncompletePages(
+            f"{path}: {found['pages']} pages with {found['numbers']} different numbers "
+            f"from {found['first']} to {found['last']}; fetch the view again"
+        )
+
+
 def read_landed_pages(
     spark: SparkSession,
     path: str,
@@ -47,7 +73,8 @@ def read_landed_pages(
     extra = dict(extra or {})
     names = {f.name: f.column for f in spec.fields}
     names.update(extra)
-    pages = spark.read.schema(page_schema(spec, declared, extra)).json(path)
+    pages = spark.read.schema(page_schema(spec, declared, extra)).option("mode", "FAILFAST").json(path)
+    require_all_pages(pages, path)
     rows = pages.select("page", F.posexplode("records").alias("slot", "rec"))
     values = {
         "record_id": F.col("rec.id"),
