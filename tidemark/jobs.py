@@ -121,6 +121,12 @@ def project_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _financials(_tables(spark, tables_dir))
 
 
+def client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and billing totals per client over all its projects; no amounts give null totals."""
+    t = _tables(spark, tables_dir)
+    return rollup.client_totals(t.entries, t.projects, t.clients)
+
+
 def projects_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every project ranked newest first, undated projects at the top, ties by ID."""
     return rollup.projects_newest_first(_tables(spark, tables_dir).projects)

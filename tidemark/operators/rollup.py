@@ -124,6 +124,23 @@ def rounded_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame)
     ).withColumn("total_billing", money("total_billing"))
 
 
+def client_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
+    """Cost and billing per client over all its projects, rounded once after the whole sum.
+
+    Every client has a row; its totals are null if none of its entries has an amount.
+    """
+    owned = projects.select(F.col("id").alias("project_id"), "client_id")
+    sums = (
+        owned.join(sum_by_project(entries), "project_id")
+        .groupBy("client_id")
+        .agg(F.sum("total_cost").alias("total_cost"), F.sum("total_billing").alias("total_billing"))
+    )
+    named = clients.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
+    return named.join(sums, "client_id", "left").select(
+        "client_id", "client_name", money("total_cost").alias("total_cost"), money("total_billing").alias("total_billing")
+    )
+
+
 def project_financials(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
     """The project source query: rounded totals with a newest-first ``position``."""
     return with_position(rounded_totals(entries, projects, clients), project_order())
