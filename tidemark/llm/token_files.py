@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -79,6 +80,13 @@ class Segment:
         return values
 
 
+def _with_room(array: np.ndarray, size: int) -> np.ndarray:
+    """``array``, doubled until it holds ``size`` values."""
+    while len(array) < size:
+        array = np.concatenate([array, np.zeros_like(array)])
+    return array
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -92,21 +100,17 @@ class WordEncoder:
 
     def clear(self) -> None:
         self.slots: dict[int, int] = {}
-        self.used = 0
         self.first, self.ids = np.zeros(1 << 12, np.int64), np.zeros(1 << 14, np.uint32)
 
     def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        for key, encoding in zip(hashes, found, strict=True):
-            slot, ids = len(self.slots), encoding.ids
-            if slot + 2 > len(self.first):
-                self.first = np.concatenate([self.first, np.zeros_like(self.first)])
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.slots[key] = slot
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.used += len(ids)
-            self.first[slot + 1] = self.used
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        stops = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        slot, used = len(self.slots), int(self.first[len(self.slots)])
+        self.first = _with_room(self.first, slot + len(found) + 1)
+        self.first[slot + 1 : slot + len(found) + 1] = used + stops
+        self.ids = _with_room(self.ids, used + int(stops[-1]))
+        self.ids[used : used + stops[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, stops[-1])
+        self.slots.update(zip(hashes, range(slot, slot + len(found)), strict=True))
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """IDs of all rows, each followed by ``end_id``, and each row's offset in them."""
@@ -114,13 +118,14 @@ class WordEncoder:
         distinct, sample, word = np.unique(text.hashes, return_index=True, return_inverse=True)
         if len(self.slots) + len(distinct) > WORDS:
             self.clear()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        if new:
+        slot = np.fromiter(map(self.slots.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(slot < 0)
+        if len(new):
+            slot[new] = np.arange(len(self.slots), len(self.slots) + len(new))
             spans = zip(text.starts[sample[new]].tolist(), text.ends[sample[new]].tolist(), strict=True)
             data = text.data.tobytes()
-            self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
-        slot = np.array([self.slots[key] for key in keys], np.int64)[word]
+            self._learn(distinct[new].tolist(), [data[a:b].decode() for a, b in spans])
+        slot = slot[word]
         lengths = self.first[slot + 1] - self.first[slot]
         row = np.repeat(np.arange(len(column)), np.diff(text.rows))
         stops = np.cumsum(lengths)
