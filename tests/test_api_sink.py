@@ -1,6 +1,7 @@
 """The record-API sink: order within a task, pacing, and failed batches."""
 
 import json
+import os
 import time
 
 from pyspark.accumulators import AccumulatorParam
@@ -52,15 +53,16 @@ def test_pacing_spaces_requests(spark):
 
 def test_record_outcomes_match_ids_to_keys(spark):
     outcomes = send_batches(bodies(spark), fake_transport, 100.0)
-    batches = spark.createDataFrame(
-        [("clients", "create", 1, ["1", "2"]), ("clients", "create", 2, ["fail"]),
-         ("clients", "create", 3, ["3"])],
-        "target string, action string, batch_no long, keys array<string>",
+    changes = spark.createDataFrame(
+        [("clients", "create", "1", None, 1, 1), ("clients", "create", "2", None, 2, 1),
+         ("clients", "create", "fail", None, 3, 2), ("clients", "create", "3", None, 4, 3)],
+        "target string, action string, key string, record_id string, rank long, batch_no long",
     )
-    rows = {r["key"]: r for r in record_outcomes(batches, outcomes).collect()}
+    rows = {r["key"]: r for r in record_outcomes(changes, outcomes).collect()}
     assert rows["2"]["record_id"] == "recNew2" and rows["fail"]["record_id"] is None
-    assert rows["fail"]["status"] == "failed"
-    assert record_outcomes(batches, outcomes).where(F.col("status") == "ok").count() == 3
+    assert rows["fail"]["status"] == "failed" and rows["fail"]["error"] == "service rejected the batch"
+    assert rows["3"]["error"] is None
+    assert record_outcomes(changes, outcomes).where(F.col("status") == "ok").count() == 3
 
 
 def echo_transport(target, action, records):
@@ -100,7 +102,7 @@ def test_creates_recheck_existing_keys(spark):
         r["batch_no"]: r
         for r in send_batches(
             bodies(spark), counting_transport, 100.0,
-            lookup=lookup, key_fields={"clients": "client_id"}, recheck="always",
+            lookup=lookup, key_fields={"clients": "client_id"},
         ).collect()
     }
     assert out[1]["record_ids"] == ["recNew1", "recOld2"]
@@ -108,6 +110,31 @@ def test_creates_recheck_existing_keys(spark):
     assert calls.value == 3  # records 1, "fail" and 3 were sent; 2 was found
 
 
+def test_phase_sent_again_creates_no_record_twice(spark, scratch_dir):
+    # Made up for the test: a record store that keeps one file per record, named after its key.
+    def create(target, action, records):
+        ids = []
+        for doc in json.loads(records):
+            key = doc["fields"]["client_id"]
+            with open(f"{scratch_dir}/{key}", "a") as record:
+                record.write("created\n")
+            ids.append(f"rec{key}")
+        return json.dumps(ids)
+
+    def lookup(target, keys):
+        return {key: f"rec{key}" for key in keys if os.path.exists(f"{scratch_dir}/{key}")}
+
+    def send():
+        sent = send_batches(bodies(spark), create, 1000.0, lookup=lookup, key_fields={"clients": "client_id"})
+        return sorted((r["batch_no"], r["status"], r["record_ids"]) for r in sent.collect())
+
+    first = send()
+    assert send() == first  # the first answers were lost
+    for key in ("1", "2", "fail", "3"):
+        with open(f"{scratch_dir}/{key}") as record:
+            assert record.read() == "created\n"
+
+
 def test_batches_are_sent_in_order_across_arrow_chunks(spark):
     sent = spark.sparkContext.accumulator([], ListAccumulator())
 

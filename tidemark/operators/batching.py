@@ -8,6 +8,8 @@ with the distributed positions of ``ordering.with_position``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +41,14 @@ def payload(spec: SyncSpec) -> Column:
     return F.when(F.col("action") == "update", update_doc).otherwise(create_doc)
 
 
-def record_payloads(plan: DataFrame, spec: SyncSpec) -> DataFrame:
-    """One row per planned change: ``target, action, key, payload`` (plus ``position`` if the plan has it)."""
+def record_payloads(plan: DataFrame, spec: SyncSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per planned change: ``target, action, key, payload`` (plus ``position`` if the plan has it, and ``keep``)."""
     return plan.select(
         F.lit(spec.target).alias("target"),
         F.col("action"),
         F.col(spec.key_column).alias("key"),
         payload(spec).alias("payload"),
-        *[c for c in plan.columns if c == "position"],
+        *[c for c in plan.columns if c == "position" or c in keep],
     )
 
 

@@ -33,7 +33,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.batching import assign_batches, batch_bodies, record_payloads, write_batches
+from tidemark.operators.batching import assign_batches, batch_bodies, record_payloads
 from tidemark.operators.fields import CLIENTS, PROJECTS, SyncSpec
 from tidemark.operators.reconcile import (
     attach_record_id,
@@ -270,16 +270,15 @@ def send_sync(
     requests_per_second: float = 5.0,
     writers: int = 1,
     lookup: Lookup | None = None,
-    recheck: str = "retry",
 ) -> DataFrame:
     """Run a sync against a record API: send each phase's batches, in order, through ``transport``.
 
     Phases run one after another (client updates, client creates, project
-    updates, project creates); each phase's per-record outcomes are written
-    under ``run_dir/outcomes/<phase>`` before the next phase starts, and a
-    phase whose outcomes exist is not sent again when the run is resumed.
-    Returns all outcome rows: target, action, key, record_id, batch_no, status.
-    With ``lookup``, create batches skip keys the store already has (see
+    updates, project creates). What the service answered is stored under
+    ``run_dir/sent/<phase>`` before anything else is done with it, and a phase
+    whose answers are stored is not sent again when the run is resumed.
+    Returns all outcome rows: target, action, key, record_id, batch_no, status,
+    error. With ``lookup``, create batches skip keys the store already has (see
     ``sinks.api.send_batches``).
     """
     require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
@@ -307,17 +306,21 @@ def send_sync(
 
     def phase(plan: DataFrame, spec: SyncSpec, action: str) -> DataFrame:
         def build() -> DataFrame:
-            changes = assign_batches(record_payloads(plan.where(F.col("action") == action), spec))
-            sent = send_batches(
-                batch_bodies(changes),
-                transport,
-                requests_per_second,
-                writers,
-                lookup=lookup,
-                key_fields=key_fields,
-                recheck=recheck,
+            rows = record_payloads(plan.where(F.col("action") == action), spec, keep=["record_id"])
+            changes = assign_batches(rows)
+            sent = stored(
+                spark,
+                f"{run_dir}/sent/{spec.target}-{action}",
+                lambda: send_batches(
+                    batch_bodies(changes),
+                    transport,
+                    requests_per_second,
+                    writers,
+                    lookup=lookup,
+                    key_fields=key_fields,
+                ),
             )
-            return record_outcomes(write_batches(changes), sent)
+            return record_outcomes(changes, sent)
 
         return stored(spark, f"{run_dir}/outcomes/{spec.target}-{action}", build)
 

@@ -9,13 +9,11 @@ does not stop later ones.
 The service's rate limit is global, so with ``writers`` parallel tasks each task
 waits ``writers / requests_per_second`` seconds between its calls.
 
-Record creates are not idempotent on the service side: a task that Spark
-retries after losing an executor would send its creates again. Given a
-``lookup`` function (which keys already have records, and their IDs), a
-retried task first asks the service and sends only the records still missing;
-with ``recheck="always"`` every create batch does so, for example when a run
-is resumed after a crash that lost its outcome rows. Without ``lookup``,
-creates are at-least-once.
+Record creates are not idempotent on the service side, and Spark sends a batch
+again when it runs a task or a stage again. Given a ``lookup`` function (which
+keys already have records, and their IDs), every create batch first asks the
+service and sends only the records still missing. Without ``lookup``, creates
+are at-least-once.
 """
 
 from __future__ import annotations
@@ -25,8 +23,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # transport(target, action, records_json) -> JSON array text of the affected record IDs.
@@ -49,7 +46,6 @@ def send_batches(
     sleep: Callable[[float], None] = time.sleep,
     lookup: Lookup | None = None,
     key_fields: dict[str, str] | None = None,
-    recheck: str = "retry",
 ) -> DataFrame:
     """Send ``bodies`` (target, action, batch_no, records) and return one outcome row per batch.
 
@@ -59,8 +55,8 @@ def send_batches(
     gap = writers / requests_per_second
     keys_of = dict(key_fields or {})
 
-    def create(target: str, records: str, check: bool) -> list[str]:
-        if not check:
+    def create(target: str, records: str) -> list[str]:
+        if lookup is None:
             return json.loads(transport(target, "create", records))
         docs = json.loads(records)
         keys = [d["fields"][keys_of[target]] for d in docs]
@@ -70,9 +66,6 @@ def send_batches(
         return [found[k] if k in found else next(sent) for k in keys]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ctx = TaskContext.get()
-        retried = ctx is not None and ctx.attemptNumber() > 0
-        check = lookup is not None and (recheck == "always" or retried)
         last = None
         for frame in frames:
             out = []
@@ -84,12 +77,12 @@ def send_batches(
                 last = clock()
                 try:
                     if row.action == "create":
-                        ids = create(row.target, row.records, check)
+                        ids = create(row.target, row.records)
                     else:
                         ids = json.loads(transport(row.target, row.action, row.records))
                     out.append((row.target, row.action, row.batch_no, "ok", None, ids))
                 except Exception as exc:  # the outcome row carries the failure
-                    out.append((row.target, row.action, row.batch_no, "failed", repr(exc), None))
+                    out.append((row.target, row.action, row.batch_no, "failed", str(exc) or repr(exc), None))
             yield pd.DataFrame(
                 out, columns=["target", "action", "batch_no", "status", "error", "record_ids"]
             )
@@ -101,22 +94,25 @@ def send_batches(
     return spread.mapInPandas(run, OUTCOME_SCHEMA)
 
 
-def record_outcomes(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per change: its batch's status and the record ID the service reported for it.
+def record_outcomes(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per change: its record's ID, and the status and error text of its batch.
 
-    ``batches`` has ``target, action, batch_no, keys`` (as from ``write_batches``);
-    IDs are matched to keys by their place in the batch.
+    ``changes`` has ``target, action, key, record_id, rank, batch_no`` (as from
+    ``assign_batches``). Created records get the ID that the service reported for
+    their place in the batch, null if the batch failed; updates keep their own.
     """
-    joined = batches.join(outcomes, ["target", "action", "batch_no"], "inner")
-    exploded = joined.select(
-        "target", "action", "batch_no", "status",
-        F.posexplode("keys").alias("slot", "key"), "record_ids",
-    )
-    return exploded.select(
-        "target",
-        "action",
-        "key",
-        F.when(F.col("status") == "ok", F.get(F.col("record_ids"), F.col("slot"))).alias("record_id"),
-        "batch_no",
-        "status",
+    place = F.row_number().over(Window.partitionBy("target", "action", "batch_no").orderBy("rank"))
+    created = F.get(F.col("record_ids"), F.col("slot") - 1)
+    return (
+        changes.withColumn("slot", place)
+        .join(outcomes, ["target", "action", "batch_no"], "inner")
+        .select(
+            "target",
+            "action",
+            "key",
+            F.when(F.col("action") == "create", created).otherwise(F.col("record_id")).alias("record_id"),
+            "batch_no",
+            "status",
+            "error",
+        )
     )
