@@ -3,9 +3,11 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import canonical
 from tests.conftest import data_root
+from tidemark import jobs
 from tidemark.operators.rollup import rounded_totals
 from tidemark.sources.tables import load_sync_tables
 from tidemark.streaming import totals
@@ -33,6 +35,29 @@ def test_stream_matches_batch_after_restart(spark, scratch_dir):
     assert canonical(got.columns, got.collect()) == canonical(want.columns, want.collect())
 
 
+def test_job_goes_on_from_its_state_and_after_compaction(spark, scratch_dir):
+    tables = load_sync_tables(spark, str(data_root() / "sf0.001"))
+    folder, work = f"{scratch_dir}/tables", f"{scratch_dir}/work"
+    assert totals.current_totals(spark, work).count() == 0  # before the first batch
+    totals.compact_totals(spark, work)
+    tables.projects.write.parquet(f"{folder}/projects.parquet")
+    tables.clients.write.parquet(f"{folder}/client_accounts.parquet")
+
+    def check(entries):
+        got = jobs.project_totals_stream(spark, folder, work)
+        want = rounded_totals(entries, tables.projects, tables.clients)
+        assert canonical(got.columns, got.collect()) == canonical(want.columns, want.collect())
+
+    arrived = None
+    for part in range(3):
+        entries = tables.entries.where(F.col("id") % 3 == part)
+        entries.write.mode("append").parquet(f"{folder}/time_entries.parquet")
+        arrived = entries if arrived is None else arrived.unionByName(entries)
+        check(arrived)
+        totals.compact_totals(spark, work)
+        check(arrived)
+
+
 def test_stream_rejects_wrong_schema(spark, scratch_dir):
     spark.createDataFrame([(1, "x")], "project_id long, hours string").write.parquet(f"{scratch_dir}/bad")
     with pytest.raises(Exception):

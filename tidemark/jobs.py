@@ -413,13 +413,17 @@ def same_run_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def project_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rounded project totals maintained by a streaming aggregation over the time entries."""
+def project_totals_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rounded project totals maintained by a streaming aggregation over the time entries.
+
+    Called again with the same ``work_dir``, it goes on from the kept state and
+    reads only new files. Without one it starts in a new folder.
+    """
     t = _tables(spark, tables_dir)
     return stream_totals.run_totals_stream(
         spark,
         table_path(tables_dir, "time_entries"),
         t.projects,
         t.clients,
-        new_run_dir(spark, "totals-stream"),
+        work_dir or new_run_dir(spark, "totals-stream"),
     )

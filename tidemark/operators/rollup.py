@@ -90,9 +90,8 @@ def join_clients(projects: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def project_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
-    """Unrounded totals per project with a known client; projects without entries get nulls."""
-    sums = sum_by_project(entries)
+def totals_of_projects(sums: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
+    """The ``sums`` of every project with a known client; projects without sums get nulls."""
     proj = projects.select(
         F.col("id").alias("project_id"),
         F.col("name").alias("project_name"),
@@ -117,11 +116,19 @@ def project_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame)
     )
 
 
+def project_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
+    """Unrounded totals per project with a known client; projects without entries get nulls."""
+    return totals_of_projects(sum_by_project(entries), projects, clients)
+
+
+def round_totals(totals: DataFrame) -> DataFrame:
+    """``totals`` with both amounts rounded to cents."""
+    return totals.withColumn("total_cost", money("total_cost")).withColumn("total_billing", money("total_billing"))
+
+
 def rounded_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
     """``project_totals`` with both amounts rounded to cents."""
-    return project_totals(entries, projects, clients).withColumn(
-        "total_cost", money("total_cost")
-    ).withColumn("total_billing", money("total_billing"))
+    return round_totals(project_totals(entries, projects, clients))
 
 
 def client_totals(entries: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ checkpoint at ``<work_dir>/checkpoint`` holds the offsets and state, so after
 a restart no entry is counted twice or lost; a batch replayed after a crash
 recomputes the same totals from the same state, so an extra attempt of a
 batch repeats its rows without changing the result. The current totals are,
-per project, the row of the latest batch.
+per project, the row of the latest batch. ``compact_totals`` writes them as a new
+starting point, so that older changes need not be read any more.
 Projects and clients are static tables joined after the stream, exactly as in
 the batch roll-up, so projects without entries keep null totals.
 """
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions import money
-from tidemark.operators.rollup import entry_amounts
+from tidemark.operators.rollup import round_totals, sum_by_project, totals_of_projects
+from tidemark.runtime import table_exists
 from tidemark.sources.tables import validate_schema
 
 ENTRY_COLUMNS = ["project_id", "hours", "cost_rate", "billable_rate"]
@@ -50,19 +51,12 @@ def entry_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 def start_totals_stream(entries: DataFrame, work_dir: str, available_now: bool = True):
     """Start the stateful per-project sums; returns the ``StreamingQuery``."""
-    sums = (
-        entry_amounts(entries)
-        .where(F.col("project_id").isNotNull())
-        .groupBy("project_id")
-        .agg(F.sum("total_cost").alias("total_cost"), F.sum("total_billing").alias("total_billing"))
-    )
-
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.write.parquet(f"{work_dir}/changes/batch={batch_id}/attempt={attempt}")
 
     writer = (
-        sums.writeStream.outputMode("update")
+        sum_by_project(entries).writeStream.outputMode("update")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(write_changes)
     )
@@ -71,39 +65,49 @@ def start_totals_stream(entries: DataFrame, work_dir: str, available_now: bool =
     return writer.start()
 
 
+def _latest(changes: DataFrame) -> DataFrame:
+    """Each project's sums from its latest batch."""
+    sums = F.struct("total_cost", "total_billing", "batch")
+    return changes.groupBy("project_id").agg(F.max_by(sums, "batch").alias("t")).select("project_id", "t.*")
+
+
+def _changes(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Changes since the last starting point, with that point's totals; none before the first batch."""
+    columns = ["project_id", "total_cost", "total_billing", "batch"]
+    if not table_exists(spark, f"{work_dir}/changes"):
+        return spark.createDataFrame([], "project_id long, total_cost double, total_billing double, batch long")
+    changes = spark.read.parquet(f"{work_dir}/changes").select(*columns)
+    if not table_exists(spark, f"{work_dir}/compacted/*"):
+        return changes
+    start = spark.read.parquet(f"{work_dir}/compacted/*").orderBy(F.desc("batch"), "attempt").first()
+    totals = spark.read.parquet(f"{work_dir}/starts/{start['attempt']}").select(*columns)
+    return totals.unionByName(changes.where(F.col("batch") > start["batch"]))
+
+
 def current_totals(spark: SparkSession, work_dir: str) -> DataFrame:
     """Latest unrounded sums per project from the changes written so far."""
-    changes = spark.read.parquet(f"{work_dir}/changes")
-    latest = changes.groupBy("project_id").agg(
-        F.max_by(F.struct("total_cost", "total_billing"), "batch").alias("t")
-    )
-    return latest.select("project_id", "t.total_cost", "t.total_billing")
+    return _latest(_changes(spark, work_dir)).drop("batch")
+
+
+def compact_totals(spark: SparkSession, work_dir: str) -> None:
+    """Write the totals as a new starting point, from which ``current_totals`` reads on.
+
+    The newest batch may still be being written, so it stays out until the next
+    call. A starting point counts once the one-file table that names it is there.
+    """
+    changes = _changes(spark, work_dir)
+    newest = changes.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return
+    attempt = uuid.uuid4().hex
+    _latest(changes.where(F.col("batch") < newest)).write.parquet(f"{work_dir}/starts/{attempt}")
+    marker = spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(newest - 1).cast("long").alias("batch"))
+    marker.coalesce(1).write.parquet(f"{work_dir}/compacted/{attempt}")
 
 
 def totals_with_projects(sums: DataFrame, projects: DataFrame, clients: DataFrame) -> DataFrame:
     """Rounded totals for every project with a known client, without a position."""
-    proj = projects.select(
-        F.col("id").alias("project_id"),
-        F.col("name").alias("project_name"),
-        "is_active",
-        "client_id",
-        "created_at",
-    )
-    cl = clients.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
-    return (
-        proj.join(sums, "project_id", "left")
-        .join(cl, "client_id", "inner")
-        .select(
-            "project_name",
-            "project_id",
-            "is_active",
-            "client_name",
-            "client_id",
-            "created_at",
-            money("total_cost").alias("total_cost"),
-            money("total_billing").alias("total_billing"),
-        )
-    )
+    return round_totals(totals_of_projects(sums, projects, clients))
 
 
 def run_totals_stream(
