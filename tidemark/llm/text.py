@@ -102,6 +102,14 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def long_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Other hashes of the same runs as ``ngrams``, in as many passes for any ``n``."""
+    size = max(0, len(hashes) - n + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(_BASE, len(hashes)), out=sums[1:])
+    return mix((sums[n:] - sums[:size]) * powers(_INVERSE, size))
+
+
 def key_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """Whole groups of rows with equal (non-null) integer ``keys`` from batches sorted by them."""
     held: list[pa.RecordBatch] = []
