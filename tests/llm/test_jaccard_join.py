@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD, changed, prose, words
 from tidemark.llm import jaccard_join
 from tidemark.llm.jaccard_join import similar_documents
+from tidemark.llm.text import shingle_sets
 
 
 def shingles(text, n):
@@ -55,3 +57,15 @@ def test_rows_without_id_empty_table_and_clashing_columns(spark):
     got = sorted(((r.doc_id or 0), r.component_id, r.n_links) for r in similar_documents(docs).collect())
     assert got == [(0, None, 0), (2, 2, 1), (2, 2, 1)]
     assert similar_documents(docs.limit(0)).collect() == []
+
+
+def test_clusters_of_very_many_short_texts_keep_their_links():
+    size, near = 70_000, 65_541
+    texts = [f"a{i} b{i}" for i in range(size)]
+    texts[0], texts[near] = "a b c d e f", "a b c d e f g"
+    columns = {"doc": range(size), "text": texts, "weight": [1] * size, "cluster": [0] * size, "block": [0] + [1] * (size - 1), "block_a": [0] * size, "block_b": [1] * size}
+    batches = pa.table({name: list(values) for name, values in columns.items()}).to_batches()
+    found = [row for batch in jaccard_join._join_cluster(1, 80)(iter(batches)) for row in batch.to_pylist()]
+    assert found == [{"doc": 0, "other": 0, "links": 1}, {"doc": near, "other": 0, "links": 1}]
+    with pytest.raises(ValueError, match="too many"):
+        shingle_sets(pa.array(texts), 1)

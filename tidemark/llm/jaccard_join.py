@@ -26,6 +26,8 @@ from tidemark.runtime import pin
 
 #: n-grams that one task compares at a time; larger clusters are cut into pairs of blocks.
 BLOCK_NGRAMS = 1_000_000
+#: Texts whose sets are made at a time.
+SET_ROWS = 1 << 14
 #: Bytes of the table of sets against n-grams that one walk over a tree uses.
 TABLE_BYTES = 64_000_000
 
@@ -148,8 +150,10 @@ def _join_cluster(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
         for group in key_groups(batches, "cluster", "block_a", "block_b"):
             docs, first = np.unique(group["doc"].to_numpy(), return_index=True)
             group = group.take(first)
-            values, offsets = shingle_sets(group["text"].combine_chunks(), n)
-            sets = np.split(values, offsets[1:-1])
+            sets = []
+            for rows in group.select(["text"]).combine_chunks().to_batches(max_chunksize=SET_ROWS):
+                values, offsets = shingle_sets(rows.column("text"), n)
+                sets += np.split(values, offsets[1:-1])
             weights, block = group["weight"].to_numpy(), group["block"].to_numpy()
             same = group["block_a"][0] == group["block_b"][0]
             index = np.flatnonzero(block == group["block_a"][0].as_py())

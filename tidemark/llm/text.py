@@ -136,7 +136,10 @@ def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct runs of ``n`` words as sorted 48-bit hashes, and each row's offset in them.
 
     A row of fewer words has its whole sequence as its only run; a row without words has none.
+    Takes at most 65,535 rows, as the row number has 16 bits while the hashes are sorted.
     """
+    if len(column) >= 1 << 16:
+        raise ValueError(f"{len(column)} rows are too many at a time; the limit is 65,535")
     found = words(column)
     counts = np.diff(found.rows)
     row = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
