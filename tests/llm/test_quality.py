@@ -1,5 +1,6 @@
 """Quality rules against plain Python, and verdicts on made-up prose and junk."""
 
+import random
 import re
 
 import pytest
@@ -56,6 +57,22 @@ def test_keeps_the_rows_that_pass(documents):
     assert kept.columns == rows.columns and {r.doc_id for r in kept.collect()} == good
 
 
+def test_keeps_clean_texts_of_rare_languages(spark):
+    russian = "и в не на я что он с как это по но они мы она так его за был от меня еще нет о из ему теперь когда даже ну "
+    greek = "και το να η του της με που την από για είναι στο οι τον δεν τα των μας σε ένα αυτό θα στην μια ήταν ως όταν "
+
+    rng = random.Random(4)
+    text = lambda common, n: " ".join(rng.choices(common.split(), k=n))
+    rows = [(i, text(ENGLISH, 900), "en") for i in range(250)]
+    rows += [(1000 + i, text(russian, 80), "ru") for i in range(25)] + [(2000, text(greek, 80), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages = fit_languages(docs)
+    assert [x.name for x in languages] == ["en", "ru"]
+    found = {r.doc_id: r.quality for r in judge(docs.where("doc_id >= 1000"), languages).collect()}
+    assert all(q.n_words >= 50 and not q.base_failed and q.kept for q in found.values())
+    assert found[1000].language == "ru" and found[2000].language is None
+
+
 def test_empty_table_has_no_languages(documents):
     empty = documents.limit(0)
     assert fit_languages(empty) == [] and judge(empty, []).collect() == []

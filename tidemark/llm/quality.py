@@ -4,18 +4,21 @@ Two plain rules find short texts and texts that repeat themselves. A third
 compares a text with every language of the corpus: the shares of its character
 classes and of the language's most common words, each by Jensen-Shannon
 distance. A text that is far from all languages is junk. Texts too short for
-stable shares are judged by the plain rules alone.
+stable shares, and those in a script that no known language uses, are judged by
+the plain rules alone.
 """
 
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import spare_shuffle
 from tidemark.runtime import pin
 
 #: White space that parts words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -25,10 +28,18 @@ CLASSES = ("aeiou", "0123456789", ".,;:!?'\"()-", "#*$%&|<>")
 SYMBOLS = CLASSES.index("#*$%&|<>")
 #: Most common words of each language that are compared.
 COMMON_WORDS = 12
-#: Documents that name a language from which the references are learned at most.
-SAMPLE = 20_000
-#: Languages with a smaller share of the sample's words (in percent) have no reference, which bounds their number by 100.
-MIN_SHARE = 1
+#: Documents of each language from which its reference is learned at most.
+SAMPLE = 5_000
+#: Languages with fewer words in their documents have no reference, as their shares aren't stable.
+MIN_TOTAL = 1_000
+#: Scripts by the first word of their characters' Unicode names.
+SCRIPTS = {"CJK": "Han"} | {
+    name.upper(): name
+    for name in (
+        "Latin Cyrillic Greek Arabic Hebrew Hiragana Katakana Hangul Thai Lao Khmer Myanmar Tibetan Devanagari Bengali Gurmukhi "
+        "Gujarati Oriya Tamil Telugu Kannada Malayalam Sinhala Georgian Armenian Ethiopic Mongolian"
+    ).split()
+}
 #: Texts of fewer words aren't compared with the languages.
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.33
@@ -62,17 +73,16 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> list[Language]:
-    """Learn each language's reference from up to ``SAMPLE`` documents that name one, drawn by a hash of their ID."""
+    """Learn each language's reference from up to ``SAMPLE`` documents that name it, drawn by a hash of their ID."""
     named = docs.where(F.col(lang_column).isNotNull())
-    total = named.count()
-    drawn = named.where(F.expr(f"pmod(xxhash64(`{id_column}`), {max(1, total)}) < {SAMPLE}"))
+    sizes = spare_shuffle(pin(named.groupBy(F.col(lang_column).alias("_lang")).agg(F.count("*").alias("_size"))))
+    drawn = named.join(sizes, F.col(lang_column) == F.col("_lang")).where(F.expr(f"pmod(xxhash64(`{id_column}`), _size) < {SAMPLE}"))
     counts = drawn.select(F.col(lang_column).alias("lang"), F.explode(split_words(F.col(text_column))).alias("word"))
     counts = pin(counts.groupBy("lang", "word").agg(F.count("*").alias("n")))
     letters = [*class_counts(F.col("word")), F.char_length("word")]
     sums = [F.sum(F.col("n") * c).alias(f"c{i}") for i, c in enumerate(letters)]
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), *sums)
-    share = counts.agg(F.sum("n").alias("n")).first().n or 0
-    kept = totals.where(F.col("total") * 100 >= share * MIN_SHARE).collect()
+    kept = totals.where(F.col("total") >= MIN_TOTAL).collect()
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     ranked = counts.where(F.col("lang").isin([r.lang for r in kept])).withColumn("rank", F.row_number().over(order))
     common = ranked.where(F.col("rank") <= COMMON_WORDS).collect() if kept else []
@@ -84,6 +94,28 @@ def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return languages
 
 
+def known_scripts(languages: list[Language]) -> list[str]:
+    """Scripts with a tenth or more of the letters in the common words of a language."""
+    known = set()
+    for language in languages:
+        found: dict[str, float] = {}
+        for word, share in language.words.items():
+            for letter in filter(str.isalpha, word):
+                script = SCRIPTS.get(unicodedata.name(letter, "-").split()[0], "")
+                found[script] = found.get(script, 0.0) + share
+        known |= {script for script, share in found.items() if script and 10 * share >= sum(found.values())}
+    return sorted(known)
+
+
+def in_other_script(joined: Column, outside: Column, chars: Column, scripts: list[str]) -> Column:
+    """Whether most characters of a text are letters of none of the ``scripts``; ``outside`` are those outside ASCII."""
+    own = "".join(rf"\p{{Is{script}}}" for script in scripts)
+    letters = F.char_length(F.regexp_replace(joined, rf"[^\p{{L}}\p{{M}}]|[\p{{IsCommon}}\p{{IsInherited}}{own}]", ""))
+    # Without letters outside ASCII a text has no script but Latin.
+    possible = 2 * outside > chars if "Latin" in scripts else F.lit(True)
+    return F.when(possible, 2 * letters > chars).otherwise(False)
+
+
 def _term(p: Column, q: Column | float) -> Column:
     """What one bin with the shares ``p`` and ``q`` adds to the Jensen-Shannon divergence."""
     q = F.lit(q) if isinstance(q, float) else q
@@ -150,7 +182,8 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
     earlier one; ``n_repeat_words``, words in runs of eight that the text repeats;
     ``base_failed``, true below 20 words or if over 30% of the words are repeated;
     ``language``, the nearest one, with ``class_distance`` and ``word_distance`` to
-    it (null for texts of under ``MIN_WORDS`` words or without references);
+    it (null for texts of under ``MIN_WORDS`` words, in a script of no reference, or
+    without references);
     ``kept``. Null and empty texts have no words and fail. An own column named
     ``quality`` is replaced.
     """
@@ -172,8 +205,10 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
             words = F.array(*[F.lit(word) for word in every])
             return F.transform(words, lambda word: (F.size(common) - F.size(F.array_remove(common, word))) / n)
 
-        long_enough = n >= MIN_WORDS
-        rows = rows.withColumn(f"{prefix}common", F.when(long_enough, _bind(F.filter(words, lambda w: w.isin(every)), share)))
+        other = in_other_script(joined, F.col(f"{prefix}c{len(CLASSES)}"), F.col(f"{prefix}chars"), known_scripts(languages))
+        rows = rows.withColumn(f"{prefix}compared", (n >= MIN_WORDS) & ~other)
+        compared = F.col(f"{prefix}compared")
+        rows = rows.withColumn(f"{prefix}common", F.when(compared, _bind(F.filter(words, lambda w: w.isin(every)), share)))
         shares = F.array(*[F.col(c) / F.col(f"{prefix}chars") for c in counts])
 
         def compare(text: Column) -> Column:
@@ -192,7 +227,7 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
             return F.array_min(worse)
 
         # Within a lambda these many small terms stay out of the generated code, which the JVM would else not compile.
-        near = F.when(long_enough, _bind(F.struct(shares.alias("shares"), F.col(f"{prefix}common").alias("common")), compare))
+        near = F.when(compared, _bind(F.struct(shares.alias("shares"), F.col(f"{prefix}common").alias("common")), compare))
     rows = rows.withColumn(f"{prefix}near", near)
     near, repeats, lines = F.col(f"{prefix}near"), F.col(f"{prefix}repeats"), F.col(f"{prefix}lines")
     failed = (n < 20) | (100 * repeats > 30 * n)
