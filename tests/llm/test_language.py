@@ -45,3 +45,13 @@ def test_held_out_texts_get_their_language(spark):
     assert train(docs.limit(0)) is None
     assert {r.lang_pred for r in identify(odd, None).collect()} == {"und"}
     assert identify(odd.limit(0), models).collect() == []
+
+
+def test_rare_languages_have_a_model(spark):
+    rng = random.Random(3)
+    rows = [(i, text(rng, "en", 20), "en") for i in range(1500)] + [(2000 + i, text(rng, "de", 60), "de") for i in range(10)]
+    rows.append((3000, "12 34", "none"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    models = train(docs, F.col("doc_id") % 5 != 0)
+    assert models.names == ["de", "en"]
+    assert all(r.lang_pred == r.lang for r in identify(docs, models).where("doc_id % 5 = 0 and doc_id < 3000").collect())

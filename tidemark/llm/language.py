@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import spare_shuffle
 from tidemark.llm.text import row_slices
+from tidemark.runtime import pin
 
-#: Labelled documents that the models are learned from at most.
-SAMPLE = 10_000
-#: Languages with fewer of each hundred sampled documents have no model, which bounds their number by 100.
-MIN_SHARE = 1
+#: Labelled documents of each language that its model is learned from at most.
+SAMPLE = 2_500
 DISCOUNT = 0.75
 #: Standard deviations above its language's mean at which a text's cross-entropy is unusual.
 TOLERANCE = 5.0
@@ -169,21 +169,24 @@ def cross_entropies(models: Models, column: pa.Array) -> tuple[np.ndarray, np.nd
 
 
 def train(docs: DataFrame, learn: Column | None = None, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id") -> Models | None:
-    """Learn the models from up to ``SAMPLE`` documents that name a language, drawn by a hash of their ID.
+    """Learn a model of every language that documents name, from up to ``SAMPLE`` of its documents, drawn by a hash of their ID.
 
-    ``learn`` says which documents may be used. Returns None if there are none.
+    ``learn`` says which documents may be used. Languages whose documents have no
+    letter have no model. Returns None if there are no others.
     """
     rows = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     rows = rows if learn is None else rows.where(learn)
-    total = rows.select(lang_column).count()
-    drawn = rows.where(F.expr(f"pmod(xxhash64(`{id_column}`), {max(1, total)}) < {SAMPLE}"))
+    sizes = spare_shuffle(pin(rows.groupBy(F.col(lang_column).alias("_lang")).agg(F.count("*").alias("_size"))))
+    drawn = rows.join(sizes, F.col(lang_column) == F.col("_lang")).where(F.expr(f"pmod(xxhash64(`{id_column}`), _size) < {SAMPLE}"))
     drawn = drawn.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).persist()
-    sizes = drawn.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(100).collect()
-    names = sorted(r["lang"] for r in sizes if 100 * r["count"] >= MIN_SHARE * min(total, SAMPLE))
+    counts = drawn.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow()
+    letter = _lower(counts["key"].to_numpy().view(np.uint64), 21) != 32
+    names = sorted(counts["lang"].filter(pa.array(letter)).unique().to_pylist())
     if not names:
+        drawn.unpersist()
         return None
+    counts = counts.filter(pc.is_in(counts["lang"], pa.array(names, counts["lang"].type)))
     drawn = drawn.where(F.col("lang").isin(names))
-    counts = drawn.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow()
     index = {name: i for i, name in enumerate(names)}
     lang = np.array([index[x] for x in counts["lang"].to_pylist()], np.int64)
     models = fit(names, counts["key"].to_numpy().view(np.uint64), lang, counts["n"].to_numpy())
