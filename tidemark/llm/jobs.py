@@ -13,13 +13,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import jaccard_join, language, likelihood, mixing, passages, quality, sampling, token_files, url_rules, vectors
+from tidemark.llm import jaccard_join, language, likelihood, mixing, passages, quality, sampling, sharding, token_files, url_rules, vectors
 from tidemark.runtime import new_run_dir
 
 #: Rules of the crawl: hosts with all their subdomains, and starts of paths.
 CRAWL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 #: The ID that ends each document in token files.
 END_ID = 1
+#: Shards that the corpus is split into.
+SHARDS = 16
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +100,9 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json").decode(), END_ID)
     return token_files.token_file_documents(spark, path)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document: equal texts together, shards of nearly equal size in bytes."""
+    found = sharding.assign_shards(_table(spark, tables_dir, "documents"), SHARDS)
+    return found.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
