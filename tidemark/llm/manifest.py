@@ -143,21 +143,25 @@ def _grow(nodes: DataFrame, path: str) -> DataFrame:
     return found
 
 
-def _prove(spark: SparkSession, path: str, starts: DataFrame) -> DataFrame:
+def _prove(spark: SparkSession, path: str, starts: DataFrame | None = None) -> DataFrame:
     """All lowest nodes with their proofs: ``tree, digest, item, top, proof``.
 
-    ``starts`` has ``tree, top, proof``: what each tree's digest is called, and the
-    proof that continues above it. Blocks pass their proofs down from level to level.
+    ``starts`` has ``tree, top, proof``: each tree's digest, and the proof that continues
+    above it, if any does. Blocks pass their proofs down from level to level.
     """
     table = spark.read.parquet(path)
     # An empty dataset has an empty lowest level.
     levels = sorted((r["level"] for r in table.select("level").distinct().collect()), reverse=True) or [0]
-    starts = starts.select(F.col("tree").alias("t"), "top", "proof")
+    no_steps = F.array().cast("array<struct<before: string, after: string>>")
     below = None
     for level in levels:
         blocks = table.where(F.col("level") == level).drop("level")
         ends = blocks.where(F.col("n") <= BLOCK)
-        found = ends.join(starts, ends["tree"].eqNullSafe(starts["t"])).drop("t")
+        if starts is None:
+            found = ends.select("*", F.lit(None).cast("string").alias("top"), no_steps.alias("proof"))
+        else:
+            above = starts.select(F.col("tree").alias("t"), "top", "proof")
+            found = ends.join(above, ends["tree"].eqNullSafe(above["t"])).drop("t")
         if below is not None:
             upper = below.select(F.col("tree").alias("t"), F.col("place").alias("b"), "top", "proof")
             inner = blocks.where(F.col("n") > BLOCK)
@@ -195,9 +199,7 @@ def row_proofs(spark: SparkSession, path: str) -> DataFrame:
     ``tree_digest``, and ``proof``: for each level up to the dataset's digest, the
     sibling digests before and after the row's own branch.
     """
-    no_steps = F.array().cast("array<struct<before: string, after: string>>")
-    whole = spark.range(1).select(F.lit(0).alias("tree"), F.lit(None).cast("string").alias("top"), no_steps.alias("proof"))
-    trees = _prove(spark, f"{path}/trees", whole)
+    trees = _prove(spark, f"{path}/trees")
     starts = trees.select(F.col("item").alias("tree"), F.col("digest").alias("top"), "proof")
     rows = _prove(spark, f"{path}/rows", starts)
     return rows.select("tree", "digest", "item", F.col("top").alias("tree_digest"), "proof")
