@@ -180,7 +180,9 @@ def write_manifest(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     that ``order`` names.
     """
     item = F.struct(*[c for c in rows.columns if c not in ("tree", "digest")]).alias("item")
-    leaves = _numbered(rows.select("tree", "digest", item), [*[F.col("item")[c] for c in order], F.col("digest")])
+    # Stored first: dealing out by range reads its input twice, and the texts behind it are large.
+    rows = pin(rows.select("tree", "digest", item))
+    leaves = _numbered(rows, [*[F.col("item")[c] for c in order], F.col("digest")])
     trees = _grow(leaves, f"{path}/rows")
     tops = trees.select(F.lit(0).alias("tree"), "digest", F.col("tree").alias("item"))
     _grow(_numbered(tops, [F.col("item")]), f"{path}/trees").select("digest").write.parquet(f"{path}/root")
