@@ -89,24 +89,30 @@ def project_fields(plan: DataFrame) -> DataFrame:
     )
 
 
-def changed_fields(plan: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
-    """Updates that change at least one managed field, with the names of those fields.
+def written_changes(plan: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
+    """The changes of ``plan`` that have something to write, with the names of those fields in ``fields``.
 
-    Comparison is null-safe and exact; arrays compare element by element.
+    A create writes all fields, an update those that differ from the stored record;
+    an update without any is left out. Comparison is null-safe and exact; arrays
+    compare element by element.
     """
-    fields = spec.update_fields
+    managed = spec.update_fields
     stored = target.select(
         F.col("record_id").alias("_tm_rec"),
-        *[F.col(f.column).alias(f"_tm_old_{i}") for i, f in enumerate(fields)],
+        *[F.col(f.column).alias(f"_tm_old_{i}") for i, f in enumerate(managed)],
     )
-    updates = plan.where(F.col("action") == "update")
-    joined = updates.join(stored, updates["record_id"] == stored["_tm_rec"], "inner")
     flags: list[Column] = [
         F.when(~F.col(f.column).eqNullSafe(F.col(f"_tm_old_{i}")), F.lit(f.name))
-        for i, f in enumerate(fields)
+        for i, f in enumerate(managed)
     ]
-    changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return (
-        joined.select(F.col(spec.key_column), F.col("record_id"), changed.alias("changed"))
-        .where(F.size("changed") > 0)
-    )
+    differing = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    every = F.array(*[F.lit(f.name) for f in spec.fields])
+    joined = plan.join(stored, plan["record_id"] == stored["_tm_rec"], "left")
+    found = joined.select(*plan.columns, F.when(F.col("action") == "create", every).otherwise(differing).alias("fields"))
+    return found.where(F.size("fields") > 0)
+
+
+def changed_fields(plan: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
+    """Updates that change at least one managed field, with the names of those fields."""
+    updates = written_changes(plan.where(F.col("action") == "update"), target, spec)
+    return updates.select(spec.key_column, "record_id", F.col("fields").alias("changed"))

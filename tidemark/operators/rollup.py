@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import money
+from tidemark.functions.exact import exact_sum
 from tidemark.operators.ordering import with_position
 
 # Orderings of the two source queries: newest project first with undated
@@ -40,13 +41,20 @@ def entry_amounts(entries: DataFrame) -> DataFrame:
     )
 
 
+def _exact_totals() -> list[Column]:
+    return [exact_sum(F.col(c)).alias(c) for c in ("total_cost", "total_billing")]
+
+
 def sum_by_project(entries: DataFrame) -> DataFrame:
-    """Unrounded sums per known ``project_id``; ``sum`` skips null products and is null if all are."""
+    """Unrounded sums per known ``project_id``, without null products; null if all are null.
+
+    The sums don't depend on the order of the entries.
+    """
     return (
         entry_amounts(entries)
         .where(F.col("project_id").isNotNull())
         .groupBy("project_id")
-        .agg(F.sum("total_cost").alias("total_cost"), F.sum("total_billing").alias("total_billing"))
+        .agg(*_exact_totals())
     )
 
 

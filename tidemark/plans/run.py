@@ -10,8 +10,10 @@ Order of work:
    store both plans. Stored plans keep the pre-run view fixed even if inputs
    are recomputed later.
 3. Apply client updates, then client creates, then project updates, then
-   project creates. Each step writes the target's new state as a table.
-4. Write the outcome rows: one per change, with its batch and status.
+   project creates. Each step writes only the records that it changes or adds;
+   the next one reads them together with the target as it was.
+4. Write each target's new state, once, and the outcome rows: one per change,
+   with its batch and status.
 
 Every step writes to its own folder under the run folder and is skipped when
 an attempt is recorded as finished; nothing is overwritten or
@@ -26,7 +28,7 @@ and creation times are the same on every attempt.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -34,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.batching import assign_batches, batch_bodies, record_payloads
-from tidemark.operators.fields import CLIENTS, PROJECTS, SyncSpec
+from tidemark.operators.fields import CLIENTS, PROJECTS, SyncSpec, written_changes
 from tidemark.operators.reconcile import (
     attach_record_id,
     key_index,
@@ -46,7 +48,8 @@ from tidemark.operators.rollup import project_financials
 from tidemark.plans.planning import client_index, client_sync_plan, project_sync_plan
 from tidemark.runtime import table_exists
 from tidemark.sinks.api import Lookup, Transport, record_outcomes, send_batches
-from tidemark.sinks.table import apply_creates, apply_updates, mint_record_id
+from tidemark.sinks.keyed import overlay
+from tidemark.sinks.table import created_records, mint_record_id, updated_records
 from tidemark.sources.tables import SyncTables
 
 @dataclass(frozen=True)
@@ -117,25 +120,41 @@ def apply_step(
     action: str,
     run: RunInfo,
 ) -> DataFrame:
-    """Write (or reuse) the state of one target after one action of ``plan``."""
+    """Write (or reuse) the records that one action of ``plan`` changes or adds; returns the target after it."""
     if action == "update":
-        return stored(spark, path, lambda: apply_updates(before, plan, spec))
-    return stored(
+        updated = stored(spark, path, lambda: updated_records(before, plan, spec))
+        return overlay(before, updated, "record_id")
+    created = stored(
         spark,
         path,
-        lambda: apply_creates(
-            before, _missing_creates(plan, before, spec), spec, run.run_id, run.run_time
-        ),
+        lambda: created_records(before, _missing_creates(plan, before, spec), spec, run.run_id, run.run_time),
     )
+    return before.unionByName(created)
+
+
+def apply_target(
+    spark: SparkSession, run_dir: str, before: DataFrame, plan: DataFrame, spec: SyncSpec, run: RunInfo
+) -> DataFrame:
+    """Apply ``plan`` to one target, updates before creates, and write its new state."""
+    path = f"{run_dir}/state/{spec.target}"
+    updated = apply_step(spark, f"{path}/updated", before, plan, spec, "update", run)
+    created = apply_step(spark, f"{path}/created", updated, plan, spec, "create", run)
+    return stored(spark, f"{path}/after", lambda: created)
 
 
 def outcome_rows(
-    client_plan: DataFrame, project_plan: DataFrame, clients: DataFrame, projects: DataFrame, run: RunInfo
+    client_plan: DataFrame,
+    project_plan: DataFrame,
+    clients: DataFrame,
+    projects: DataFrame,
+    run: RunInfo,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per change written to a table target: all batches succeed.
 
     ``clients`` and ``projects`` are the targets after the run. A create that was
     left out, because its key had gained a record by then, names that record.
+    ``keep`` names columns of both plans to return as well.
     """
 
     def changes(plan: DataFrame, after: DataFrame, spec: SyncSpec) -> DataFrame:
@@ -152,13 +171,14 @@ def outcome_rows(
             F.col(spec.key_column).alias("key"),
             record.alias("record_id"),
             "position",
+            *keep,
         )
 
     batched = assign_batches(
         changes(client_plan, clients, CLIENTS).unionByName(changes(project_plan, projects, PROJECTS))
     )
     return batched.select(
-        "target", "action", "key", "record_id", "batch_no", F.lit("ok").alias("status")
+        "target", "action", "key", "record_id", *keep, "batch_no", F.lit("ok").alias("status")
     )
 
 
@@ -194,21 +214,11 @@ def full_sync(
             spark, f"{run_dir}/plan/projects", lambda: plan_projects(tables.target_clients)
         )
 
-    clients_updated = apply_step(
-        spark, f"{run_dir}/state/clients/updated", tables.target_clients, client_plan, CLIENTS, "update", run
-    )
-    clients_done = apply_step(
-        spark, f"{run_dir}/state/clients/created", clients_updated, client_plan, CLIENTS, "create", run
-    )
+    clients_done = apply_target(spark, run_dir, tables.target_clients, client_plan, CLIENTS, run)
     if link_new_clients:
         project_plan = stored(spark, f"{run_dir}/plan/projects", lambda: plan_projects(clients_done))
 
-    projects_updated = apply_step(
-        spark, f"{run_dir}/state/projects/updated", tables.target_projects, project_plan, PROJECTS, "update", run
-    )
-    projects_done = apply_step(
-        spark, f"{run_dir}/state/projects/created", projects_updated, project_plan, PROJECTS, "create", run
-    )
+    projects_done = apply_target(spark, run_dir, tables.target_projects, project_plan, PROJECTS, run)
     outcomes = stored(
         spark,
         f"{run_dir}/outcomes",
@@ -225,6 +235,40 @@ def full_sync(
     )
 
 
+def changes_only_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> SyncResult:
+    """Run (or finish) a sync that writes only what changes.
+
+    Records whose managed fields already have the planned values are neither written
+    nor listed. Projects are planned after the client creates and link to them, so a
+    second run right after this one has nothing to write. The outcomes name the
+    ``fields`` written for each record; the plans of the result hold only written changes.
+    """
+    require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
+    require_keys(tables.target_projects, PROJECTS.key_column, "target_projects")
+    run = open_run(spark, run_dir)
+
+    def client_changes() -> DataFrame:
+        plan = client_sync_plan(tables.clients, tables.target_clients, validate=False)
+        return written_changes(plan, tables.target_clients, CLIENTS)
+
+    client_plan = stored(spark, f"{run_dir}/plan/clients", client_changes)
+    clients = apply_target(spark, run_dir, tables.target_clients, client_plan, CLIENTS, run)
+
+    def project_changes() -> DataFrame:
+        fin = project_financials(tables.entries, tables.projects, tables.clients)
+        plan = project_sync_plan(fin, tables.target_projects, client_index(clients, validate=False), validate=False)
+        return written_changes(plan, tables.target_projects, PROJECTS)
+
+    project_plan = stored(spark, f"{run_dir}/plan/projects", project_changes)
+    projects = apply_target(spark, run_dir, tables.target_projects, project_plan, PROJECTS, run)
+    outcomes = stored(
+        spark,
+        f"{run_dir}/outcomes",
+        lambda: outcome_rows(client_plan, project_plan, clients, projects, run, keep=["fields"]),
+    )
+    return SyncResult(outcomes, clients, projects, client_plan, project_plan, run, run_dir)
+
+
 def client_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFrame:
     """The client half of a run: plan, update, create; returns the client target afterwards."""
     require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
@@ -234,10 +278,7 @@ def client_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFr
         f"{run_dir}/plan/clients",
         lambda: client_sync_plan(tables.clients, tables.target_clients, validate=False),
     )
-    updated = apply_step(
-        spark, f"{run_dir}/state/clients/updated", tables.target_clients, plan, CLIENTS, "update", run
-    )
-    return apply_step(spark, f"{run_dir}/state/clients/created", updated, plan, CLIENTS, "create", run)
+    return apply_target(spark, run_dir, tables.target_clients, plan, CLIENTS, run)
 
 
 def project_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFrame:
@@ -256,10 +297,7 @@ def project_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataF
         )
 
     plan = stored(spark, f"{run_dir}/plan/projects", plan_projects)
-    updated = apply_step(
-        spark, f"{run_dir}/state/projects/updated", tables.target_projects, plan, PROJECTS, "update", run
-    )
-    return apply_step(spark, f"{run_dir}/state/projects/created", updated, plan, PROJECTS, "create", run)
+    return apply_target(spark, run_dir, tables.target_projects, plan, PROJECTS, run)
 
 
 def send_sync(

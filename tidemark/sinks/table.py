@@ -39,8 +39,8 @@ def mint_record_id(spec: SyncSpec, run_id: str) -> Column:
     return F.concat(F.lit("rec"), F.substring(digest, 1, 24))
 
 
-def apply_updates(target: DataFrame, plan: DataFrame, spec: SyncSpec, validate: bool = True) -> DataFrame:
-    """The target after the plan's updates: same rows, managed fields of matched records replaced."""
+def _patched(target: DataFrame, plan: DataFrame, spec: SyncSpec, validate: bool, how: str) -> DataFrame:
+    """Target records joined with the plan's updates, managed fields of matched records replaced."""
     fields = spec.update_fields
     updates = plan.where(F.col("action") == "update").select(
         F.col("record_id").alias("_tm_rec"),
@@ -51,7 +51,7 @@ def apply_updates(target: DataFrame, plan: DataFrame, spec: SyncSpec, validate:
         twice = updates.groupBy("_tm_rec").count().where(F.col("count") > 1)
         if not twice.isEmpty():
             raise ConflictingUpdates(f"{spec.target}: a record is updated more than once")
-    joined = target.join(updates, target["record_id"] == updates["_tm_rec"], "left")
+    joined = target.join(updates, target["record_id"] == updates["_tm_rec"], how)
     managed = {f.column: i for i, f in enumerate(fields)}
     out = []
     for c in target.columns:
@@ -63,6 +63,16 @@ def apply_updates(target: DataFrame, plan: DataFrame, spec: SyncSpec, validate:
     return joined.select(*out)
 
 
+def apply_updates(target: DataFrame, plan: DataFrame, spec: SyncSpec, validate: bool = True) -> DataFrame:
+    """The target after the plan's updates: same rows, managed fields of matched records replaced."""
+    return _patched(target, plan, spec, validate, "left")
+
+
+def updated_records(target: DataFrame, plan: DataFrame, spec: SyncSpec, validate: bool = True) -> DataFrame:
+    """Only the records that the plan updates, as they are after it."""
+    return _patched(target, plan, spec, validate, "inner")
+
+
 def created_records(
     target: DataFrame,
     plan: DataFrame,
