@@ -9,7 +9,9 @@ named by ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions import as_key
-from tidemark.operators import audit, batching, fields, reconcile, rollup
+from tidemark.operators import audit, batching, budgets, deliveries, fields, reconcile, repairs, rollup
 from tidemark.operators.fields import CLIENTS, PROJECTS
-from tidemark.plans import planning
+from tidemark.plans import history, planning
 from tidemark.plans import run as sync_run
 from tidemark.runtime import new_run_dir
 from tidemark.sinks import table as table_sink
+from tidemark.sinks.keyed import KeyedTable
 from tidemark.sources.tables import SyncTables, load_sync_tables, read_table, table_path
 from tidemark.streaming import totals as stream_totals
 
@@ -50,7 +53,7 @@ def _project_plan(t: SyncTables, ranked: bool = True) -> DataFrame:
     return planning.project_sync_plan(_totals(t, ranked), t.target_projects, clients_index)
 
 
-def _plans(t: SyncTables, ranked: bool = True) -> tuple[DataFrame, DataFrame]:
+def _plans(t: SyncTables, ranked: bool = True, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Both plans, with each view checked for blank keys once."""
     reconcile.require_keys(t.target_clients, CLIENTS.key_column, "target_clients")
     reconcile.require_keys(t.target_projects, PROJECTS.key_column, "target_projects")
@@ -60,17 +63,19 @@ def _plans(t: SyncTables, ranked: bool = True) -> tuple[DataFrame, DataFrame]:
         t.target_projects,
         planning.client_index(t.target_clients, validate=False),
         validate=False,
+        keep=keep,
     )
     return client_plan, project_plan
 
 
-def _changes(t: SyncTables) -> DataFrame:
-    """Both plans as record documents, ranked into write batches."""
-    client_plan, project_plan = _plans(t)
-    docs = batching.record_payloads(client_plan, CLIENTS).unionByName(
-        batching.record_payloads(project_plan, PROJECTS)
-    )
-    return batching.assign_batches(docs)
+def _changes(t: SyncTables, documents: bool) -> DataFrame:
+    """The changes of both plans, ranked into write batches: their keys, and their record documents if asked for."""
+    client_plan, project_plan = batching.in_plan_order(*_plans(t, ranked=False, keep=["created_at"]))
+    parts = []
+    for plan, spec in ((client_plan, CLIENTS), (project_plan, PROJECTS)):
+        docs = batching.record_payloads(plan, spec, keep=batching.PLAN_ORDER)
+        parts.append(docs if documents else docs.drop("payload"))
+    return batching.assign_batches(parts[0].unionByName(parts[1]), order=batching.plan_order())
 
 
 def _source_keys(t: SyncTables) -> tuple[DataFrame, DataFrame]:
@@ -271,12 +276,12 @@ def record_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each target's updates and creates cut into batches of ten in plan order, with their keys."""
-    return batching.write_batches(_changes(_tables(spark, tables_dir)))
+    return batching.write_batches(_changes(_tables(spark, tables_dir), documents=False))
 
 
 def batch_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request body of each write batch: a JSON array of its record documents."""
-    return batching.batch_bodies(_changes(_tables(spark, tables_dir)))
+    return batching.batch_bodies(_changes(_tables(spark, tables_dir), documents=True))
 
 
 def sync_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,18 +406,90 @@ def rerun_sync_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def same_run_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Project links that also reach client records created earlier in the same run."""
+    """Project links that also reach client records created earlier in the same run.
+
+    Only the client half of a run is written.
+    """
     t = _tables(spark, tables_dir)
-    result = sync_run.full_sync(spark, t, new_run_dir(spark, "linked-sync"), link_new_clients=True)
-    created = result.client_plan.where(F.col("action") == "create").select(
-        table_sink.mint_record_id(CLIENTS, result.run.run_id).alias("_tm_new")
+    reconcile.require_keys(t.target_projects, PROJECTS.key_column, "target_projects")
+    plan, clients, run = sync_run.client_half(spark, t, new_run_dir(spark, "linked-sync"))
+    created = plan.where(F.col("action") == "create").select(
+        table_sink.mint_record_id(CLIENTS, run.run_id).alias("_tm_new")
     )
-    plan = result.project_plan
-    return plan.join(created, plan["client_link"][0] == created["_tm_new"], "left").select(
+    owned = rollup.join_clients(t.projects, t.clients).select(as_key("project_id").alias("project_id"), "client_id")
+    links = reconcile.resolve_link(owned, planning.client_index(clients, validate=False), "client_id")
+    return links.join(created, links["client_link"][0] == created["_tm_new"], "left").select(
         "project_id", "client_link", F.col("_tm_new").isNotNull().alias("linked_new")
     )
 
 
+def changes_only_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A run that writes only new records and changed fields, with links to new clients; returns what it wrote."""
+    result = sync_run.changes_only_sync(spark, _tables(spark, tables_dir), new_run_dir(spark, "changes-sync"))
+    return result.outcomes.select("target", "action", "key", "record_id", "fields", "batch_no")
+
+
+def key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target keys that only their spelling keeps from matching, and whether each record gets the source's key.
+
+    Both targets are written with the repaired keys to a new run folder.
+    """
+    t, path = _tables(spark, tables_dir), new_run_dir(spark, "key-repairs")
+    found = []
+    for target, keys, spec in zip((t.target_clients, t.target_projects), _source_keys(t), (CLIENTS, PROJECTS)):
+        listed = sync_run.stored(spark, f"{path}/{spec.target}/repairs", lambda: repairs.key_repairs(target, keys, spec))
+        sync_run.stored(spark, f"{path}/{spec.target}/after", lambda: repairs.repaired_target(target, listed, spec))
+        found.append(listed)
+    return found[0].unionByName(found[1])
+
+
+# Deliveries and totals over time
+
+
+def _deliveries(entries: DataFrame) -> list[DataFrame]:
+    """Two deliveries: the last UTC day's changes, after everything before them."""
+    newest = entries.agg(F.max(history.utc_day("updated_at"))).first()[0]
+    if newest is None:
+        return [entries]
+    last = history.utc_day("updated_at") == F.lit(newest)
+    return [entries.where(~last), entries.where(last)]
+
+
+def current_time_entries(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The newest version of every time entry, from a stored table into which deliveries are merged.
+
+    Called again with the same ``table_dir``, it merges further deliveries into that
+    table. Without one it starts a new table.
+    """
+    table = KeyedTable(spark, table_dir or new_run_dir(spark, "entries"), "id", schemas.TIME_ENTRIES)
+    entries = read_table(spark, table_path(tables_dir, "time_entries"), schemas.TIME_ENTRIES)
+    for delivery in _deliveries(entries):
+        deliveries.merge_delivery(table, delivery)
+    return table.read()
+
+
+def project_totals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's totals after every day that changed them, kept current from changed entries alone."""
+    t = _tables(spark, tables_dir)
+    store = history.TotalsStore(spark, new_run_dir(spark, "totals-history"))
+    entries = read_table(spark, table_path(tables_dir, "time_entries"), schemas.TIME_ENTRIES, history.ENTRY_COLUMNS)
+    days = [history.merge_entries(store, part, f"delivery-{i}") for i, part in enumerate(_deliveries(entries))]
+    known = rollup.join_clients(t.projects, t.clients).select("project_id")
+    return functools.reduce(DataFrame.unionByName, days).join(known, "project_id", "left_semi")
+
+
+def budget_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects whose billing has passed their budget, with the day on which it first did."""
+    entries = read_table(
+        spark,
+        table_path(tables_dir, "time_entries"),
+        schemas.TIME_ENTRIES,
+        ["project_id", "spent_date", "hours", "billable_rate"],
+    )
+    projects = read_table(spark, table_path(tables_dir, "projects"), schemas.PROJECTS, ["id", "budget"])
+    return budgets.budget_overruns(entries, projects)
+
+
 def project_totals_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rounded project totals maintained by a streaming aggregation over the time entries.
 

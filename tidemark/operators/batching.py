@@ -52,11 +52,40 @@ def record_payloads(plan: DataFrame, spec: SyncSpec, keep: Sequence[str] = ()) -
     )
 
 
-def assign_batches(changes: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``rank`` (1.. within target and action, by ``position``) and ``batch_no``."""
+def in_plan_order(client_plan: DataFrame, project_plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both plans with the columns of ``PLAN_ORDER``, which sorts each as its source query does.
+
+    So both are ranked together, once, instead of ranking the plans first and their
+    changes again. ``project_plan`` needs ``created_at``.
+    """
+    clients = client_plan.select(
+        "*",
+        F.lit(None).cast("timestamp").alias("by_time"),
+        F.col("name").alias("by_name"),
+        F.col("client_id").cast("long").alias("by_id"),
+    )
+    projects = project_plan.select(
+        "*",
+        F.col("created_at").alias("by_time"),
+        F.lit(None).cast("string").alias("by_name"),
+        F.col("project_id").cast("long").alias("by_id"),
+    )
+    return clients, projects
+
+
+PLAN_ORDER = ("by_time", "by_name", "by_id")
+
+
+def plan_order() -> list[Column]:
+    """Newest project first with undated ones at the top; clients by name with unnamed ones last."""
+    return [F.col("by_time").desc_nulls_first(), F.col("by_name").asc_nulls_last(), F.col("by_id").asc()]
+
+
+def assign_batches(changes: DataFrame, size: int = BATCH_SIZE, order: Sequence[Column] | None = None) -> DataFrame:
+    """Add ``rank`` (1.. within target and action, by ``position`` or ``order``) and ``batch_no``."""
     ranked = with_position(
         changes,
-        [F.col("position").asc()],
+        order or [F.col("position").asc()],
         partition_by=["target", "action"],
         name="rank",
     )

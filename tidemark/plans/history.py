@@ -8,7 +8,7 @@ totals as adding everything up again.
 
 ``merge_entries`` takes a delivery of any length. It gives one history row for each
 project and UTC day on which an entry of it changed, as if it had run at the end of
-every day. Its steps are named by the delivery, so a merge that stopped is finished
+every day. A day that is delivered in parts has a row for each part. Its steps are named by the delivery, so a merge that stopped is finished
 by calling it again, and nothing counts twice.
 """
 
@@ -26,7 +26,7 @@ from tidemark.functions.exact import add_parts, amount_parts, parts_total, sum_p
 from tidemark.plans.run import stored
 from tidemark.sinks.keyed import KeyedTable
 
-_ENTRY_COLUMNS = ["id", "project_id", "hours", "cost_rate", "billable_rate", "updated_at"]
+ENTRY_COLUMNS = ["id", "project_id", "hours", "cost_rate", "billable_rate", "updated_at"]
 _AMOUNT = "struct<high: long, ones: long, low: long, lowest: long, wild: double, n: long>"
 _TOTALS = f"project_id long, cost {_AMOUNT}, billing {_AMOUNT}"
 
@@ -45,7 +45,7 @@ class TotalsStore:
 
     @property
     def entries(self) -> KeyedTable:
-        schema = T.StructType([schemas.TIME_ENTRIES[c] for c in _ENTRY_COLUMNS])
+        schema = T.StructType([schemas.TIME_ENTRIES[c] for c in ENTRY_COLUMNS])
         return KeyedTable(self.spark, f"{self.path}/entries", "id", schema)
 
     @property
@@ -61,10 +61,11 @@ def _changes(entries: DataFrame, known: DataFrame | None) -> DataFrame:
     before = F.lag("new").over(Window.partitionBy("id").orderBy("day"))
     if known is None:
         return daily.withColumn("old", before)
-    stored_version = known.select(F.col("id").alias("_tm_id"), version.alias("counted"))
-    found = daily.join(stored_version, daily["id"] == stored_version["_tm_id"], "left")
-    newer = F.col("counted").isNull() | (F.col("new.updated_at") > F.col("counted.updated_at"))
-    return found.where(newer).select("id", "day", "new", F.coalesce(before, "counted").alias("old"))
+    counting = known.select(F.col("id").alias("_tm_id"), version.alias("counted"))
+    found = daily.join(counting, daily["id"] == counting["_tm_id"], "left")
+    # Late versions go first: they never counted, so no later one replaces them.
+    newer = found.where(F.col("counted").isNull() | (F.col("new.updated_at") > F.col("counted.updated_at")))
+    return newer.select("id", "day", "new", F.coalesce(before, "counted").alias("old"))
 
 
 def _differences(changes: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def merge_entries(store: TotalsStore, entries: DataFrame, delivery: str) -> Data
     """
     spark, steps = store.spark, f"{store.path}/deliveries/{delivery}"
     known = None if store.entries.is_empty() else store.entries.read()
-    changes = stored(spark, f"{steps}/changes", lambda: _changes(entries.select(*_ENTRY_COLUMNS), known))
+    changes = stored(spark, f"{steps}/changes", lambda: _changes(entries.select(*ENTRY_COLUMNS), known))
 
     def running() -> DataFrame:
         days = _differences(changes)

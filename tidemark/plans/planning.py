@@ -8,6 +8,8 @@ source query's order, which fixes the order of write batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,16 +66,17 @@ def project_sync_plan(
     target_projects: DataFrame,
     clients_index: DataFrame,
     validate: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Project totals split into updates and creates, each linked to its client's record.
 
     ``clients_index`` is the client key index the links come from; for a plain
     run it is the client view as it was before the run, so a project whose
     client is created in the same run gets the link ``[null]``. The plan has a
-    ``position`` if ``financials`` has one.
+    ``position`` if ``financials`` has one, and the columns that ``keep`` names.
     """
     index = project_index(target_projects, validate)
-    position = [c for c in financials.columns if c == "position"]
+    position = [c for c in financials.columns if c == "position" or c in keep]
     fin = financials.select(
         as_key("project_id").alias("project_id"),
         as_key("client_id").alias("client_id"),

@@ -269,8 +269,8 @@ def changes_only_sync(spark: SparkSession, tables: SyncTables, run_dir: str) ->
     return SyncResult(outcomes, clients, projects, client_plan, project_plan, run, run_dir)
 
 
-def client_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFrame:
-    """The client half of a run: plan, update, create; returns the client target afterwards."""
+def client_half(spark: SparkSession, tables: SyncTables, run_dir: str) -> tuple[DataFrame, DataFrame, RunInfo]:
+    """The client half of a run: plan, update, create; returns the plan, the client target after it, and the run."""
     require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
     run = open_run(spark, run_dir)
     plan = stored(
@@ -278,7 +278,12 @@ def client_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFr
         f"{run_dir}/plan/clients",
         lambda: client_sync_plan(tables.clients, tables.target_clients, validate=False),
     )
-    return apply_target(spark, run_dir, tables.target_clients, plan, CLIENTS, run)
+    return plan, apply_target(spark, run_dir, tables.target_clients, plan, CLIENTS, run), run
+
+
+def client_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFrame:
+    """The client half of a run; returns the client target afterwards."""
+    return client_half(spark, tables, run_dir)[1]
 
 
 def project_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataFrame:
