@@ -73,7 +73,7 @@ def echo_transport(target, action, records):
 
 def test_send_sync_reports_every_change(spark, scratch_dir):
     from tests.conftest import data_root
-    from tidemark.plans.run import send_sync
+    from tidemark.plans.sending import send_sync
     from tidemark.sources.tables import load_sync_tables
 
     tables = load_sync_tables(spark, str(data_root() / "sf0.001"))
@@ -152,3 +152,44 @@ def test_batches_are_sent_in_order_across_arrow_chunks(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sent.value == [str(n) for n in range(1, 51)]
+
+
+def test_a_stopped_phase_goes_on_with_its_open_batches(spark, scratch_dir, monkeypatch):
+    from tests.tables import client, tclient, write_tables
+    from tidemark.plans import sending
+    from tidemark.sinks.api import SendingStopped
+    from tidemark.sources.tables import load_sync_tables
+
+    monkeypatch.setattr(sending, "STORE_EVERY", 2)
+    # Made up for the test: 55 new clients, and one whose record lacks nothing but its name.
+    folder = write_tables(
+        spark,
+        f"{scratch_dir}/in",
+        client_accounts=[client(i, f"c{i:02}") for i in range(56)],
+        target_clients=[tclient("rec0", "0", 1, name=None, active=True)],
+    )
+    tables, sent = load_sync_tables(spark, folder), spark.sparkContext.accumulator([], ListAccumulator())
+
+    def transport(target, action, records):
+        docs = json.loads(records)
+        sent.add([docs])
+        return json.dumps([d.get("id") or f"rec{d['fields']['client_id']}" for d in docs])
+
+    def breaking(target, action, records):
+        if '"31"' in records:
+            raise SendingStopped("no connection")
+        return transport(target, action, records)
+
+    options = {"requests_per_second": 1e6, "changes_only": True, "link_new_clients": True}
+    try:
+        sending.send_sync(spark, tables, f"{scratch_dir}/run", breaking, **options)
+        raise AssertionError("the run should have stopped")
+    except SendingStopped:
+        assert len(sent.value) == 4  # the update and three batches of creates
+    rows = sending.send_sync(spark, tables, f"{scratch_dir}/run", transport, **options).collect()
+    assert sent.value[0] == [{"id": "rec0", "fields": {"Name": "c00"}}]
+    keys = [d["fields"]["client_id"] for docs in sent.value[1:] for d in docs]
+    assert keys == [str(i) for i in range(1, 56)]
+    assert {r["key"]: r["record_id"] for r in rows} == {str(i): f"rec{i}" for i in range(56)}
+    sending.send_sync(spark, tables, f"{scratch_dir}/run", transport, **options)
+    assert len(sent.value) == 7

@@ -41,13 +41,28 @@ def payload(spec: SyncSpec) -> Column:
     return F.when(F.col("action") == "update", update_doc).otherwise(create_doc)
 
 
+def partial_payload(spec: SyncSpec) -> Column:
+    """``payload`` with only the fields that the plan's column ``fields`` names."""
+    members = []
+    for f in spec.fields:
+        # One field as a document of its own, without its braces.
+        member = F.to_json(F.struct(F.col(f.column).alias(f.name)), _JSON_OPTIONS)
+        members.append(F.when(F.array_contains("fields", f.name), F.substr(member, F.lit(2), F.length(member) - 2)))
+    fields = F.concat(F.lit('"fields":{'), F.concat_ws(",", *members), F.lit("}}"))
+    record = F.concat(F.rtrim(F.to_json(F.struct(F.col("record_id").alias("id"))), F.lit("}")), F.lit(","))
+    return F.concat(F.when(F.col("action") == "update", record).otherwise(F.lit("{")), fields)
+
+
 def record_payloads(plan: DataFrame, spec: SyncSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per planned change: ``target, action, key, payload`` (plus ``position`` if the plan has it, and ``keep``)."""
+    """One row per planned change: ``target, action, key, payload`` (plus ``position`` if the plan has it, and ``keep``).
+
+    If the plan names the ``fields`` to write, only those are in the document.
+    """
     return plan.select(
         F.lit(spec.target).alias("target"),
         F.col("action"),
         F.col(spec.key_column).alias("key"),
-        payload(spec).alias("payload"),
+        (partial_payload(spec) if "fields" in plan.columns else payload(spec)).alias("payload"),
         *[c for c in plan.columns if c == "position" or c in keep],
     )
 

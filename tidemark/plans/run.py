@@ -1,6 +1,6 @@
 """Whole sync runs, written step by step so they can be resumed.
 
-``full_sync`` writes new versions of table targets; ``send_sync`` sends the
+``full_sync`` writes new versions of table targets; ``sending.send_sync`` sends the
 same changes to a record API through a transport function.
 
 Order of work:
@@ -35,7 +35,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.batching import assign_batches, batch_bodies, record_payloads
+from tidemark.operators.batching import assign_batches
 from tidemark.operators.fields import CLIENTS, PROJECTS, SyncSpec, written_changes
 from tidemark.operators.reconcile import (
     attach_record_id,
@@ -47,7 +47,6 @@ from tidemark.operators.reconcile import (
 from tidemark.operators.rollup import project_financials
 from tidemark.plans.planning import client_index, client_sync_plan, project_sync_plan
 from tidemark.runtime import table_exists
-from tidemark.sinks.api import Lookup, Transport, record_outcomes, send_batches
 from tidemark.sinks.keyed import overlay
 from tidemark.sinks.table import created_records, mint_record_id, updated_records
 from tidemark.sources.tables import SyncTables
@@ -303,77 +302,3 @@ def project_sync(spark: SparkSession, tables: SyncTables, run_dir: str) -> DataF
 
     plan = stored(spark, f"{run_dir}/plan/projects", plan_projects)
     return apply_target(spark, run_dir, tables.target_projects, plan, PROJECTS, run)
-
-
-def send_sync(
-    spark: SparkSession,
-    tables: SyncTables,
-    run_dir: str,
-    transport: Transport,
-    requests_per_second: float = 5.0,
-    writers: int = 1,
-    lookup: Lookup | None = None,
-) -> DataFrame:
-    """Run a sync against a record API: send each phase's batches, in order, through ``transport``.
-
-    Phases run one after another (client updates, client creates, project
-    updates, project creates). What the service answered is stored under
-    ``run_dir/sent/<phase>`` before anything else is done with it, and a phase
-    whose answers are stored is not sent again when the run is resumed.
-    Returns all outcome rows: target, action, key, record_id, batch_no, status,
-    error. With ``lookup``, create batches skip keys the store already has (see
-    ``sinks.api.send_batches``).
-    """
-    require_keys(tables.target_clients, CLIENTS.key_column, "target_clients")
-    require_keys(tables.target_projects, PROJECTS.key_column, "target_projects")
-    client_plan = stored(
-        spark,
-        f"{run_dir}/plan/clients",
-        lambda: client_sync_plan(tables.clients, tables.target_clients, validate=False),
-    )
-    project_plan = stored(
-        spark,
-        f"{run_dir}/plan/projects",
-        lambda: project_sync_plan(
-            project_financials(tables.entries, tables.projects, tables.clients),
-            tables.target_projects,
-            client_index(tables.target_clients, validate=False),
-            validate=False,
-        ),
-    )
-
-    key_fields = {
-        spec.target: next(f.name for f in spec.fields if f.column == spec.key_column)
-        for spec in (CLIENTS, PROJECTS)
-    }
-
-    def phase(plan: DataFrame, spec: SyncSpec, action: str) -> DataFrame:
-        def build() -> DataFrame:
-            rows = record_payloads(plan.where(F.col("action") == action), spec, keep=["record_id"])
-            changes = assign_batches(rows)
-            sent = stored(
-                spark,
-                f"{run_dir}/sent/{spec.target}-{action}",
-                lambda: send_batches(
-                    batch_bodies(changes),
-                    transport,
-                    requests_per_second,
-                    writers,
-                    lookup=lookup,
-                    key_fields=key_fields,
-                ),
-            )
-            return record_outcomes(changes, sent)
-
-        return stored(spark, f"{run_dir}/outcomes/{spec.target}-{action}", build)
-
-    parts = [
-        phase(client_plan, CLIENTS, "update"),
-        phase(client_plan, CLIENTS, "create"),
-        phase(project_plan, PROJECTS, "update"),
-        phase(project_plan, PROJECTS, "create"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

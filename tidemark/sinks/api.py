@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -31,6 +31,13 @@ Transport = Callable[[str, str, str], str]
 # lookup(target, keys) -> {key: record_id} for the keys that already have a record.
 Lookup = Callable[[str, list[str]], dict[str, str]]
 
+class SendingStopped(RuntimeError):
+    """Raised by a transport when no further request can succeed, for example without a connection.
+
+    The writer then sends nothing more and reports the batches that were answered.
+    """
+
+
 OUTCOME_SCHEMA = (
     "target string, action string, batch_no bigint, status string, error string, "
     "record_ids array<string>"
@@ -66,7 +73,7 @@ def send_batches(
         return [found[k] if k in found else next(sent) for k in keys]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+        last, stopped = None, False
         for frame in frames:
             out = []
             for row in frame.itertuples(index=False):
@@ -81,11 +88,16 @@ def send_batches(
                     else:
                         ids = json.loads(transport(row.target, row.action, row.records))
                     out.append((row.target, row.action, row.batch_no, "ok", None, ids))
+                except SendingStopped:
+                    stopped = True
+                    break
                 except Exception as exc:  # the outcome row carries the failure
                     out.append((row.target, row.action, row.batch_no, "failed", str(exc) or repr(exc), None))
             yield pd.DataFrame(
                 out, columns=["target", "action", "batch_no", "status", "error", "record_ids"]
             )
+            if stopped:
+                return
 
     # Each writer gets a contiguous range of batches, sorted, so it sends them in order.
     spread = bodies.repartitionByRange(writers, "target", "action", "batch_no").sortWithinPartitions(
@@ -94,8 +106,8 @@ def send_batches(
     return spread.mapInPandas(run, OUTCOME_SCHEMA)
 
 
-def record_outcomes(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per change: its record's ID, and the status and error text of its batch.
+def record_outcomes(changes: DataFrame, outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per change: its record's ID, the status and error text of its batch, and the columns in ``keep``.
 
     ``changes`` has ``target, action, key, record_id, rank, batch_no`` (as from
     ``assign_batches``). Created records get the ID that the service reported for
@@ -114,5 +126,6 @@ def record_outcomes(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
             "batch_no",
             "status",
             "error",
+            *keep,
         )
     )
