@@ -7,7 +7,7 @@ import pytest
 from tidemark import schemas
 from tidemark.operators.fields import CLIENTS
 from tidemark.plans.planning import client_index
-from tidemark.sources import read_landed_pages
+from tidemark.sources import read_landed_pages, read_target, read_views
 from tidemark.sources.pages import IncompletePages
 
 
@@ -55,3 +55,27 @@ def test_cut_page_is_an_error(spark, scratch_dir):
         fh.write('{"page": 0, "records": []}\n{"page": 1, "records": [{"id": "rec')
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILFAST"):
         read_landed_pages(spark, f"{scratch_dir}/pages.json", CLIENTS, schemas.TARGET_CLIENTS).collect()
+
+
+def test_views_are_read_page_by_page_in_view_order(spark):
+    # Made up for the test: a store with two views, whose pages hold up to three records.
+    def fetch(table, view, cursor):
+        n, first = {"Clients": 7, "Empty": 0}[table], int(cursor or 0)
+        records = [
+            {"id": f"rec{i}", "createdTime": "2024-01-02T03:04:05.000Z", "fields": {"Name": f"{view} {i}", "client_id": str(i % 5), "Is Active?": True}}
+            for i in range(first, min(first + 3, n))
+        ]
+        return {"records": records} | ({"offset": str(first + 3)} if first + 3 < n else {})
+
+    snap = read_target(spark, fetch, "Clients", "Grid view", CLIENTS, schemas.TARGET_CLIENTS)
+    assert snap.columns == schemas.TARGET_CLIENTS.fieldNames()
+    rows = sorted(snap.collect(), key=lambda r: r["seq"])
+    assert [(r["seq"], r["record_id"], r["name"]) for r in rows] == [(i + 1, f"rec{i}", f"Grid view {i}") for i in range(7)]
+    assert {r["key"]: r["record_id"] for r in client_index(snap).collect()}["1"] == "rec6"
+    both = read_views(spark, fetch, [("Clients", "a"), ("Empty", "b"), ("Clients", "c")])
+    assert both.rdd.getNumPartitions() == 3 and both.groupBy("view").count().count() == 2
+
+
+def test_a_view_that_repeats_a_page_is_an_error(spark):
+    with pytest.raises(Exception, match="that page again"):
+        read_views(spark, lambda table, view, cursor: {"records": [], "offset": "x"}, [("t", "v")]).collect()

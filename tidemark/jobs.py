@@ -19,7 +19,19 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions import as_key
-from tidemark.operators import audit, batching, budgets, deliveries, fields, reconcile, repairs, rollup
+from tidemark.operators import (
+    audit,
+    batching,
+    budgets,
+    deliveries,
+    duplicates,
+    fields,
+    missing_rates,
+    reconcile,
+    repairs,
+    restated,
+    rollup,
+)
 from tidemark.operators.fields import CLIENTS, PROJECTS
 from tidemark.plans import history, planning
 from tidemark.plans import run as sync_run
@@ -443,6 +455,21 @@ def key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+def merge_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys with several records in a view, merged into the record that a sync updates.
+
+    Both targets are written after the merge to a new run folder: merged records are
+    hidden, and project links name the surviving client records.
+    """
+    t, path = _tables(spark, tables_dir), new_run_dir(spark, "merged-records")
+    clients = sync_run.stored(spark, f"{path}/clients/merged", lambda: duplicates.duplicate_groups(t.target_clients, CLIENTS))
+    projects = sync_run.stored(spark, f"{path}/projects/merged", lambda: duplicates.duplicate_groups(t.target_projects, PROJECTS))
+    sync_run.stored(spark, f"{path}/clients/after", lambda: duplicates.merged_target(t.target_clients, clients))
+    relinked = duplicates.relinked_projects(t.target_projects, clients)
+    sync_run.stored(spark, f"{path}/projects/after", lambda: duplicates.merged_target(relinked, projects))
+    return clients.unionByName(projects)
+
+
 # Deliveries and totals over time
 
 
@@ -478,6 +505,23 @@ def project_totals_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, days).join(known, "project_id", "left_semi")
 
 
+def missing_rate_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated cost and billing that project totals leave out because entries lack a rate."""
+    columns = ["project_id", "user_id", "spent_date", "hours", "cost_rate", "billable_rate", "is_billable"]
+    entries = read_table(spark, table_path(tables_dir, "time_entries"), schemas.TIME_ENTRIES, columns)
+    projects = read_table(spark, table_path(tables_dir, "projects"), schemas.PROJECTS, ["id", "client_id", "hourly_rate"])
+    clients = _tables(spark, tables_dir).clients.select(F.col("id").alias("client_id"))
+    known = projects.join(clients, "client_id", "left_semi").select(F.col("id").alias("project_id"), "hourly_rate")
+    return missing_rates.missing_rate_amounts(entries, known)
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing per project and month that changed after the month was closed."""
+    columns = ["id", "project_id", "spent_date", "hours", "billable_rate", "created_at", "updated_at"]
+    entries = read_table(spark, table_path(tables_dir, "time_entries"), schemas.TIME_ENTRIES, columns)
+    return restated.restated_months(entries)
+
+
 def budget_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Projects whose billing has passed their budget, with the day on which it first did."""
     entries = read_table(

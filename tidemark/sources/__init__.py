@@ -9,6 +9,7 @@ from tidemark.sources.tables import (
     read_table,
     validate_schema,
 )
+from tidemark.sources.views import read_target, read_views
 
 __all__ = [
     "SchemaMismatch",
@@ -17,5 +18,7 @@ __all__ = [
     "read_jdbc",
     "read_landed_pages",
     "read_table",
+    "read_target",
+    "read_views",
     "validate_schema",
 ]

@@ -11,7 +11,7 @@ parallel; positions come from the distributed ranking, not a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,21 +19,29 @@ from tidemark.operators.fields import SyncSpec
 from tidemark.operators.ordering import with_position
 
 
-def page_schema(spec: SyncSpec, declared: T.StructType, extra: dict[str, str]) -> T.StructType:
-    """Schema of one landed page for the fields of ``spec`` plus ``extra`` (store name -> column)."""
-    names = {f.name: f.column for f in spec.fields}
-    names.update(extra)
+def record_schema(names: dict[str, str], declared: T.StructType) -> T.StructType:
+    """Schema of a record document with the fields of ``names`` (store name -> column)."""
     fields = T.StructType([T.StructField(n, declared[c].dataType) for n, c in names.items()])
-    record = T.StructType(
+    return T.StructType(
         [
             T.StructField("id", T.StringType()),
             T.StructField("createdTime", T.StringType()),
             T.StructField("fields", fields),
         ]
     )
-    return T.StructType(
-        [T.StructField("page", T.LongType()), T.StructField("records", T.ArrayType(record))]
-    )
+
+
+def snapshot_columns(record: Column, names: dict[str, str], declared: T.StructType) -> list[Column]:
+    """All columns of a snapshot but ``seq`` from a record document."""
+    values = {
+        "record_id": record["id"],
+        "in_view": F.lit(True),
+        "created_time": F.to_timestamp(record["createdTime"]),
+    }
+    values |= {column: record["fields"].getField(store_name) for store_name, column in names.items()}
+    return [
+        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in declared.fields if f.name != "seq"
+    ]
 
 
 class IncompletePages(ValueError):
@@ -70,24 +78,13 @@ def read_landed_pages(
     extra: dict[str, str] | None = None,
 ) -> DataFrame:
     """A target snapshot in the ``declared`` layout from the pages stored at ``path``."""
-    extra = dict(extra or {})
-    names = {f.name: f.column for f in spec.fields}
-    names.update(extra)
-    pages = spark.read.schema(page_schema(spec, declared, extra)).option("mode", "FAILFAST").json(path)
+    names = {f.name: f.column for f in spec.fields} | dict(extra or {})
+    records = T.StructField("records", T.ArrayType(record_schema(names, declared)))
+    schema = T.StructType([T.StructField("page", T.LongType()), records])
+    pages = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     require_all_pages(pages, path)
     rows = pages.select("page", F.posexplode("records").alias("slot", "rec"))
-    values = {
-        "record_id": F.col("rec.id"),
-        "in_view": F.lit(True),
-        "created_time": F.to_timestamp(F.col("rec.createdTime")),
-    }
-    for store_name, column in names.items():
-        values[column] = F.col("rec.fields").getField(store_name)
-    cols = [
-        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in declared.fields
-        if f.name != "seq"
-    ]
+    cols = snapshot_columns(F.col("rec"), names, declared)
     ranked = with_position(
         rows.select("page", "slot", *cols), [F.col("page").asc(), F.col("slot").asc()], name="seq"
     )
