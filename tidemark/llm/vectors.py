@@ -5,6 +5,10 @@ nearest code word in both halves. A query visits cells in the order of the least
 distance at which they can hold a vector, summed over both halves, and stops where
 no further cell can hold a link. That keeps every link. What it finds is
 verified by the cosine in double precision.
+
+Neighbouring cells of a label are packed into blocks of about ``BLOCK`` vectors. A
+vector is sent to each later block in which it visits a cell, once, however many
+cells it visits there. A label of few vectors is one block, and nothing is sent twice.
 """
 
 from __future__ import annotations
@@ -18,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, roots
+from tidemark.llm.joins import spare_shuffle
 from tidemark.llm.text import key_groups
 from tidemark.runtime import pin
 
 #: Vectors from which the codebooks are learned at most.
 SAMPLE = 10_000
-#: Code words for each half.
-CODES = 16
-#: Vectors of a cell that one task compares with queries at a time.
+#: Code words for each half: at least, and at most.
+CODES = (4, 48)
+#: Vectors that are compared with each other at a time; blocks hold up to twice as many.
 BLOCK = 4_000
 
 
@@ -33,14 +38,19 @@ def _unit(values: np.ndarray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def learn_codes(values: np.ndarray, codes: int = CODES, rounds: int = 10) -> np.ndarray:
-    """Code words of a sample by k-means; at most as many as there are different values."""
+def learn_codes(values: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
+    """Code words of a sample by k-means, neighbours near each other; at most as many as there are different values."""
     values = np.unique(values, axis=0)
     words = np.random.default_rng(5).choice(values, min(codes, len(values)), replace=False)
     for _ in range(rounds):
         near = distances(values, words).argmin(axis=1)
         words = np.stack([values[near == k].mean(axis=0) if (near == k).any() else words[k] for k in range(len(words))])
-    return np.unique(words, axis=0)
+    words = np.unique(words, axis=0)
+    if not words.size:
+        return words
+    # In the order along the direction in which they differ most.
+    _, _, axes = np.linalg.svd(words - words.mean(axis=0), full_matrices=False)
+    return words[np.argsort(words @ axes[0], kind="stable")]
 
 
 def distances(values: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -77,53 +87,68 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _place(books: list[np.ndarray], limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each vector's own cell, and all cells that its query visits."""
+def _own_cells(values: np.ndarray, books: list[np.ndarray]) -> np.ndarray:
+    half = values.shape[1] // 2
+    first, second = (distances(part, book).argmin(axis=1) for part, book in zip((values[:, :half], values[:, half:]), books))
+    return first * len(books[1]) + second
+
+
+def _place(books: list[np.ndarray], shares: np.ndarray, limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each vector's own block, and the later blocks in which its query visits a cell.
+
+    ``shares`` has the part of the sample that lies before each cell. A label with
+    ``blocks`` blocks is cut where these parts are alike.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
                 values = _unit(_matrix(rows.column("vector")))
-                half = values.shape[1] // 2
-                first, second = least_distances(values[:, :half], books[0]), least_distances(values[:, half:], books[1])
-                own = first.argmin(axis=1) * CODES + second.argmin(axis=1)
-                cells = [[i * CODES + j for i, j in visit_cells(a, b, limit)] for a, b in zip(first, second, strict=True)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(own), pa.array(cells, pa.list_(pa.int64()))], [*rows.schema.names, "own", "cells"])
+                half, blocks = values.shape[1] // 2, rows.column("blocks").to_numpy()
+                own = (shares[_own_cells(values, books)] * blocks).astype(np.int64)
+                visits: list[np.ndarray | list] = [[]] * len(own)
+                # Queries from the last block, or of a label with only one, have no later block to visit.
+                some = np.flatnonzero(own < blocks - 1)
+                first, second = least_distances(values[some, :half], books[0]), least_distances(values[some, half:], books[1])
+                for i, a, b in zip(some, first, second, strict=True):
+                    cells = [x * len(books[1]) + y for x, y in visit_cells(a, b, limit)]
+                    found = np.unique((shares[cells] * blocks[i]).astype(np.int64))
+                    visits[i] = found[found > own[i]]
+                columns = [rows.column(c) for c in ("label", "vector", "vec", "weight")]
+                columns += [pa.array(own), pa.array(visits, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["label", "vector", "vec", "weight", "block", "visits"])
 
     return run
 
 
+def _links(near: np.ndarray, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """Links between the vectors ``a`` and ``b`` (IDs and weights): their number for each, and a smaller one of its group."""
+    i, j = np.nonzero(near)
+    nodes, at = np.unique(np.concatenate([a[0][i], b[0][j]]), return_inverse=True)
+    label = nodes[roots(at[: len(i)], at[len(i) :], len(nodes))]
+    ids, links = np.concatenate([a[0], b[0]]), np.concatenate([near @ b[1], near.T @ a[1]])
+    some = links > 0
+    columns = [np.concatenate([ids[some], nodes]), np.concatenate([ids[some], label]), np.concatenate([links[some], np.zeros(len(nodes), np.int64)])]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["vec", "other", "links"])
+
+
 def _verify(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare the queries that visit a block of a cell with the vectors in it."""
+    """Compare the vectors of each block with each other and with the queries sent to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
-        key = None
+        key, values, held = None, np.empty((0, 0)), (np.empty(0, np.int64), np.empty(0, np.int64))
         # Vectors of the block come first, then queries, a bounded number at a time.
         for part in _runs(batches):
-            here = tuple(part[c][0].as_py() for c in ("label", "cell", "block"))
-            query = part["query"][0].as_py()
-            ids, values = part["vec"].to_numpy(), _unit(_matrix(part["vector"]))
-            if not query:
-                if key == here and held is not None:
-                    ids, values = np.concatenate([held[0], ids]), np.concatenate([held[1], values])
-                    weights = np.concatenate([held[2], part["weight"].to_numpy()])
-                else:
-                    weights = part["weight"].to_numpy()
-                key, held = here, (ids, values, weights)
-                continue
-            if key != here or held is None:
-                continue
-            near = (values @ held[1].T >= least) & (ids[:, None] != held[0])
-            q, v = np.nonzero(near)
-            nodes, at = np.unique(np.concatenate([ids[q], held[0][v]]), return_inverse=True)
-            label = nodes[roots(at[: len(q)], at[len(q) :], len(nodes))]
-            links = near @ held[2]
-            some = links > 0
-            ends = pa.array([*ids[some], *nodes], pa.int64())
-            others = pa.array([*ids[some], *label], pa.int64())
-            yield pa.RecordBatch.from_arrays([ends, others, pa.array([*links[some], *np.zeros(len(nodes), np.int64)], pa.int64())], ["vec", "other", "links"])
+            here = tuple(part[c][0].as_py() for c in ("label", "block", "piece"))
+            new, rows = _unit(_matrix(part["vector"])), (part["vec"].to_numpy(), part["weight"].to_numpy())
+            if key != here:
+                key, values, held = here, new[:0], (rows[0][:0], rows[1][:0])
+            if len(values):
+                yield _links(new @ values.T >= least, rows, held)
+            if not part["query"][0].as_py():
+                yield _links(np.triu(new @ new.T >= least, 1), rows, rows)
+                values, held = np.concatenate([values, new]), tuple(map(np.concatenate, zip(held, rows)))
 
     return run
 
@@ -131,7 +156,7 @@ def _verify(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def _runs(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[pa.Table]:
     """Runs of rows of one block and role, of bounded size."""
     for batch in batches:
-        for group in key_groups(iter([batch]), "label", "cell", "block", "query"):
+        for group in key_groups(iter([batch]), "label", "block", "piece", "query"):
             for start in range(0, group.num_rows, size):
                 yield group.slice(start, size)
 
@@ -160,16 +185,31 @@ def similar_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: s
         total = same.count()
         sample = same.where(F.expr(f"pmod(xxhash64(vec), {total}) < {SAMPLE}")).select("vector").toArrow()
         sample = _unit(_matrix((sample if sample.num_rows else same.limit(1).select("vector").toArrow())["vector"]))
-        books = [learn_codes(sample[:, : size // 2]), learn_codes(sample[:, size // 2 :])]
+        codes = int(np.clip(4 * (total / BLOCK) ** 0.5, *CODES))
+        books = [learn_codes(sample[:, : size // 2], codes), learn_codes(sample[:, size // 2 :], codes)]
+        inside = np.bincount(_own_cells(sample, books), minlength=len(books[0]) * len(books[1]))
+        shares = (np.cumsum(inside) - inside) / inside.sum() * (1 - 1e-9)
+        labels = same.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
         # Unit vectors with a cosine of c are sqrt(2 - 2c) apart; rounding gets some room.
-        placed = pin(same.mapInArrow(_place(books, 2 - 2 * least + 1e-9), "label long, vector array<double>, vec long, weight long, own long, cells array<long>"))
-        blocks = placed.groupBy("label", F.col("own").alias("cell")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        stored = placed.select("label", F.col("own").alias("cell"), "vec", "weight", "vector").join(blocks, ["label", "cell"])
-        stored = stored.withColumn("block", F.expr("pmod(xxhash64(vec), blocks)")).withColumn("query", F.lit(0))
-        queries = placed.select("label", F.explode("cells").alias("cell"), "vec", "weight", "vector").join(blocks, ["label", "cell"])
-        queries = queries.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumn("query", F.lit(1))
-        unit = ["label", "cell", "block"]
-        both = stored.unionByName(queries).drop("blocks").repartition(*unit).sortWithinPartitions(*unit, "query")
+        place = _place(books, shares, 2 - 2 * least + 1e-9)
+        placed = pin(
+            same.join(spare_shuffle(pin(labels)), "label").mapInArrow(
+                place, "label long, vector array<double>, vec long, weight long, block long, visits array<long>"
+            )
+        )
+        # Blocks that hold more than was expected are split, and their queries go to every piece.
+        sizes = placed.groupBy("label", "block").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("pieces"))
+        sizes, row = spare_shuffle(pin(sizes)), ["label", "vec", "weight", "vector"]
+        own = placed.join(sizes, ["label", "block"]).select(
+            *row, "block", "pieces", F.expr("pmod(xxhash64(vec), pieces)").alias("piece"), F.lit(0).alias("query")
+        )
+        beside = own.where("piece + 1 < pieces").select(
+            *row, "block", F.explode(F.expr("sequence(piece + 1, pieces - 1)")).alias("piece"), F.lit(1).alias("query")
+        )
+        later = placed.select(*row, F.explode("visits").alias("block")).join(sizes, ["label", "block"])
+        later = later.select(*row, "block", F.explode(F.expr("sequence(0L, pieces - 1)")).alias("piece"), F.lit(1).alias("query"))
+        unit = ["label", "block", "piece"]
+        both = own.drop("pieces").unionByName(beside).unionByName(later).repartition(*unit).sortWithinPartitions(*unit, "query")
         found.append(both.mapInArrow(_verify(least), "vec long, other long, links long"))
     if found:
         links = found[0]
