@@ -31,7 +31,6 @@ def test_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
     write_token_files(docs, f"{scratch_dir}/tokens", text, 1)
     found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_file_documents(spark, f"{scratch_dir}/tokens").collect()}
     tokenizer = Tokenizer.from_str(text)
-    tokenizer.encode_special_tokens = True
     start = 0
     for doc, value, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0])):
         ids = [*tokenizer.encode(value or "", add_special_tokens=False).ids, 1]

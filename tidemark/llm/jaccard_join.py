@@ -228,3 +228,27 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.when(F.col("doc").isNotNull(), F.coalesce("component", "doc")).alias("component_id"),
         F.when(F.col("doc").isNotNull(), F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"),
     )
+
+
+def one_row_per_id(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each ID, the one with the smallest text; rows without an ID stay.
+
+    Only rows of repeated IDs are moved.
+    """
+    again = docs.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_again")).count().where("count > 1")
+    again = pin(again.select("_again"))
+    if again.isEmpty():
+        return docs
+    again = spare_shuffle(again)
+    others = docs.join(again, docs[id_column] == again["_again"], "left_anti")
+    rows = docs.join(again, docs[id_column] == again["_again"], "left_semi")
+    rows = rows.select(F.col(id_column).alias("id"), F.struct(F.col(text_column).isNull(), F.col(text_column)).alias("order"), F.struct(*docs.columns).alias("row"))
+    return others.unionByName(rows.groupBy("id").agg(F.min_by("row", "order").alias("row")).select("row.*"))
+
+
+def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits: int) -> DataFrame:
+    """``docs`` with one document, the one with the smallest ID, of each group of ``similar_documents``."""
+    docs = one_row_per_id(docs, id_column, text_column)
+    groups = similar_documents(docs, id_column, text_column, **limits)
+    copies = spare_shuffle(pin(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_copy"))))
+    return docs.join(copies, docs[id_column] == copies["_copy"], "left_anti")

@@ -16,3 +16,11 @@ def spare_shuffle(table: DataFrame, rows: int = FEW_ROWS) -> DataFrame:
     joined by a shuffle. Counting reads the table once, so pass a stored one.
     """
     return F.broadcast(table) if table.count() <= rows else table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``df`` has no column of that name."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.joins import spare_shuffle
+from tidemark.llm.joins import free_name, spare_shuffle
 from tidemark.llm.text import row_slices
 from tidemark.runtime import pin
 
@@ -176,9 +176,10 @@ def train(docs: DataFrame, learn: Column | None = None, text_column: str = "text
     """
     rows = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     rows = rows if learn is None else rows.where(learn)
-    sizes = spare_shuffle(pin(rows.groupBy(F.col(lang_column).alias("_lang")).agg(F.count("*").alias("_size"))))
-    drawn = rows.join(sizes, F.col(lang_column) == F.col("_lang")).where(F.expr(f"pmod(xxhash64(`{id_column}`), _size) < {SAMPLE}"))
-    drawn = drawn.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).persist()
+    rows = rows.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text"))
+    sizes = spare_shuffle(pin(rows.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_size"))))
+    drawn = rows.join(sizes, F.col("lang") == F.col("_lang")).where(F.expr(f"pmod(xxhash64(id), _size) < {SAMPLE}"))
+    drawn = drawn.select("lang", "text").persist()
     counts = drawn.mapInArrow(_count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow()
     letter = _lower(counts["key"].to_numpy().view(np.uint64), 21) != 32
     names = sorted(counts["lang"].filter(pa.array(letter)).unique().to_pylist())
@@ -215,14 +216,14 @@ def identify(docs: DataFrame, models: Models | None, text_column: str = "text")
     as unusual. Own columns with these names are replaced.
     """
     added = ("lang_pred", "score", "unusual")
-    kept = [c for c in docs.columns if c not in added]
+    kept, own_text = [c for c in docs.columns if c not in added], free_name(docs, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in row_slices(batch, "_text"):
+            for rows in row_slices(batch, own_text):
                 names, score, unusual = [UNKNOWN] * rows.num_rows, np.zeros(rows.num_rows), np.ones(rows.num_rows, bool)
                 if models is not None:
-                    found, has = cross_entropies(models, rows.column("_text"))
+                    found, has = cross_entropies(models, rows.column(own_text))
                     best = found.argmin(axis=1)
                     least = found[np.arange(len(best)), best]
                     names = [models.names[b] if h else UNKNOWN for b, h in zip(best, has, strict=True)]
@@ -232,4 +233,4 @@ def identify(docs: DataFrame, models: Models | None, text_column: str = "text")
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(names), pa.array(score), pa.array(unusual)], [*kept, *added])
 
     schema = ", ".join([*(f"`{n}` {t}" for n, t in docs.select(*kept).dtypes), "lang_pred string, score double, unusual boolean"])
-    return docs.select(*kept, F.col(text_column).alias("_text")).mapInArrow(run, schema)
+    return docs.select(*kept, F.col(text_column).alias(own_text)).mapInArrow(run, schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import free_name
 from tidemark.llm.quality import split_words
 from tidemark.runtime import pin
 
@@ -84,10 +85,11 @@ def mix_sources(
     rows and the seed, except among rows that repeat an ID, which may swap places.
     An own column named ``mix`` is replaced.
     """
-    rows = docs.drop("mix").withColumn("_mix", F.struct(
+    docs = docs.drop("mix")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(
         F.size(split_words(F.col(text_column))).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_column)).alias("draw"), F.col(source_column).cast("string").alias("source"),
-    ))
+    ).alias("_mix"))
     sizes = pin(rows.select("_mix.*"))
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(per_source.select("source", "source_size"), weights, percent, repeats)
@@ -107,18 +109,20 @@ def mix_sources(
         F.col("_source").alias("_in"), F.col("_shard").alias("_at"), (F.col("won") * BLOCK).alias("_quota"), F.col("votes").alias("_line")
     )
     rows = placed(rows, "_mix.source", "_mix.draw").join(pin(won), F.col("_source").eqNullSafe(F.col("_in")) & (F.col("_shard") == F.col("_at")))
-    line = Window.partitionBy("_source", "_shard").orderBy("_mix.draw", id_column, "_mix.size")
+    line = Window.partitionBy("_source", "_shard").orderBy("_mix.draw", F.col("row")[id_column], "_mix.size")
     size = F.col("_mix.size")
     before = F.sum(size).over(line.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
     rounds = F.when(F.col("_line") > 0, F.floor(F.col("_quota") / F.col("_line"))).otherwise(0)
     rest = F.greatest(F.col("_quota") - rounds * F.col("_line") - before, F.lit(0))
     taken = F.least(rounds * size + F.least(rest, size), repeats * size).cast("long")
     mix = F.struct(size.alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), taken.alias("taken"))
-    return rows.select(*[c for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return rows.select("row.*", mix.alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, **settings: object) -> DataFrame:
     """The documents of the mix: each row as often as it is taken, to the nearest whole text."""
-    rows = mix_sources(docs, **settings)
+    own = free_name(docs, "_mix")
+    rows = mix_sources(docs.withColumnRenamed("mix", own), **settings)
     copies = F.round(F.col("mix.taken") / F.greatest(F.col("mix.size"), F.lit(1))).cast("int")
-    return rows.withColumn("mix", F.explode(F.array_repeat(F.lit(0), copies))).drop("mix")
+    rows = rows.withColumn("mix", F.explode(F.array_repeat(F.lit(0), copies)))
+    return rows.select(*[F.col(own).alias(c) if c == "mix" else F.col(c) for c in docs.columns])

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.joins import spare_shuffle
+from tidemark.llm.joins import free_name, spare_shuffle
 from tidemark.runtime import pin
 
 #: White space that parts words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -74,10 +74,10 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> list[Language]:
     """Learn each language's reference from up to ``SAMPLE`` documents that name it, drawn by a hash of their ID."""
-    named = docs.where(F.col(lang_column).isNotNull())
-    sizes = spare_shuffle(pin(named.groupBy(F.col(lang_column).alias("_lang")).agg(F.count("*").alias("_size"))))
-    drawn = named.join(sizes, F.col(lang_column) == F.col("_lang")).where(F.expr(f"pmod(xxhash64(`{id_column}`), _size) < {SAMPLE}"))
-    counts = drawn.select(F.col(lang_column).alias("lang"), F.explode(split_words(F.col(text_column))).alias("word"))
+    named = docs.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang IS NOT NULL")
+    sizes = spare_shuffle(pin(named.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_size"))))
+    drawn = named.join(sizes, F.col("lang") == F.col("_lang")).where(F.expr(f"pmod(xxhash64(id), _size) < {SAMPLE}"))
+    counts = drawn.select("lang", F.explode(split_words(F.col("text"))).alias("word"))
     counts = pin(counts.groupBy("lang", "word").agg(F.count("*").alias("n")))
     letters = [*class_counts(F.col("word")), F.char_length("word")]
     sums = [F.sum(F.col("n") * c).alias(f"c{i}") for i, c in enumerate(letters)]
@@ -249,8 +249,9 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
 
 def keep_good(docs: DataFrame, languages: list[Language], text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their columns as they are."""
-    judged = judge(docs.withColumnRenamed("quality", "_quality"), languages, text_column)
+    own, mark = free_name(docs, "_quality"), free_name(docs, "_kept")
+    judged = judge(docs.withColumnRenamed("quality", own), languages, text_column)
     # A filter would be moved down to the scan with every step of the verdict written out in it, many
     # times over. Exploding an array that rejected rows lack keeps the same rows and computes each step once.
-    kept = judged.select("*", F.explode(F.when(F.col("quality.kept"), F.array(F.lit(0)))).alias("_kept"))
-    return kept.select(*[F.col("_quality").alias(c) if c == "quality" else F.col(c) for c in docs.columns])
+    kept = judged.select("*", F.explode(F.when(F.col("quality.kept"), F.array(F.lit(0)))).alias(mark))
+    return kept.select(*[F.col(own).alias(c) if c == "quality" else F.col(c) for c in docs.columns])

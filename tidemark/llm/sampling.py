@@ -10,7 +10,6 @@ alone, so a rerun gives the same segmentation on any cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.joins import free_name
 from tidemark.llm.pieces import Pieces, byte_sums, lattice, load_pieces, span_hashes
 from tidemark.llm.text import column_bytes, mix, row_slices
 
-#: Distinct words whose lattices a process keeps, about 100 MB.
+#: Distinct words whose lattices a task keeps, about 100 MB.
 WORDS = 200_000
 _SPACE = 32
 
@@ -36,7 +36,7 @@ class Edges(NamedTuple):
 
 
 class Known:
-    """Lattices of the first ``WORDS`` distinct words that a process meets, kept for the texts that follow."""
+    """Lattices of the first ``WORDS`` distinct words that a task meets, kept for the texts that follow."""
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces = pieces
@@ -128,17 +128,13 @@ def join_pieces(pieces: Pieces, ids: np.ndarray, offsets: np.ndarray) -> list[st
     return [data[a + 1 : b].decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-@lru_cache(maxsize=1)
-def _known(model: bytes, sharpness: float) -> Known:
-    return Known(load_pieces(model, sharpness))
-
-
 def _encode(model: bytes, sharpness: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known(model, sharpness)
+        # Kept for this task only: idle workers live on and would hold the memory.
+        known = Known(load_pieces(model, sharpness))
         for batch in batches:
-            for rows in row_slices(batch, "_text"):
-                ids, offsets = sample_pieces(known, rows.column("_text"), rows.column("_key").to_numpy().view(np.uint64))
+            for rows in row_slices(batch, batch.schema.names[-1]):
+                ids, offsets = sample_pieces(known, rows.column(len(rows.schema.names) - 1), rows.column(len(rows.schema.names) - 2).to_numpy().view(np.uint64))
                 names = rows.schema.names[:-2]
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), lists], [*names, "pieces"])
@@ -172,7 +168,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, id_column: str = "doc_id
     no pieces. An own column named ``pieces`` is replaced.
     """
     others = [c for c in docs.columns if c not in (text_column, "pieces")]
-    rows = docs.select(*others, F.xxhash64(F.lit(seed), F.col(id_column)).alias("_key"), F.col(text_column).alias("_text"))
+    key = F.xxhash64(F.lit(seed), F.col(id_column)).alias(free_name(docs, "_key"))
+    rows = docs.select(*others, key, F.col(text_column).alias(free_name(docs, "_text")))
     return rows.mapInArrow(_encode(model, sharpness), _schema(docs.select(*others), "pieces array<int>"))
 
 

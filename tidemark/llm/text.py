@@ -21,6 +21,8 @@ _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
+#: Powers kept from one text to the next, 8 MB for each base; a longer text has its own.
+KEPT_POWERS = 1 << 20
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -46,7 +48,8 @@ def powers(base: int, n: int) -> np.ndarray:
     known = _powers.setdefault(base, np.ones(1, np.uint64))
     while len(known) < n:
         known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
-        _powers[base] = known
+        if len(known) <= KEPT_POWERS:
+            _powers[base] = known
     return known[:n]
 
 

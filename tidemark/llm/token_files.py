@@ -9,23 +9,26 @@ to its position in the next, so a token is found without decoding others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.text import row_slices, words
+from tidemark.llm.text import Words, row_slices, words
 
 #: Bits of the bitmap for each entry of its directory of running counts.
 STRIDE = 512
-#: Distinct words whose IDs a process keeps before it starts afresh.
+#: Distinct words whose IDs a task keeps before it starts afresh.
 WORDS = 1_000_000
+#: Places in the table of words met last, a power of two.
+RECENT = 1 << 18
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -91,16 +94,20 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     It fits tokenizers that never join characters on both sides of white space.
+    Texts that may hold one of the tokenizer's special tokens are encoded as a whole.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(map(re.escape, special))
         self.clear()
 
     def clear(self) -> None:
         self.slots: dict[int, int] = {}
         self.first, self.ids = np.zeros(1 << 12, np.int64), np.zeros(1 << 14, np.uint32)
+        # The word last met at each place, and its slot: most words are found here.
+        self.recent, self.recent_slot = np.zeros(RECENT, np.uint64), np.full(RECENT, -1, np.int32)
 
     def _learn(self, hashes: list[int], texts: list[str]) -> None:
         found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -112,37 +119,54 @@ class WordEncoder:
         self.ids[used : used + stops[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, stops[-1])
         self.slots.update(zip(hashes, range(slot, slot + len(found)), strict=True))
 
-    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """IDs of all rows, each followed by ``end_id``, and each row's offset in them."""
-        text = words(column, fold_case=False)
-        distinct, sample, word = np.unique(text.hashes, return_index=True, return_inverse=True)
+    def _find(self, text: Words) -> np.ndarray:
+        """The slot of every word, learning those that are new."""
+        place = (text.hashes & np.uint64(RECENT - 1)).astype(np.int64)
+        slot = np.where(self.recent[place] == text.hashes, self.recent_slot[place], -1).astype(np.int64)
+        missed = np.flatnonzero(slot < 0)
+        if not len(missed):
+            return slot
+        distinct, sample, word = np.unique(text.hashes[missed], return_index=True, return_inverse=True)
         if len(self.slots) + len(distinct) > WORDS:
             self.clear()
-        slot = np.fromiter(map(self.slots.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(slot < 0)
+            return self._find(text)
+        known = np.fromiter(map(self.slots.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(known < 0)
         if len(new):
-            slot[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            spans = zip(text.starts[sample[new]].tolist(), text.ends[sample[new]].tolist(), strict=True)
+            known[new] = np.arange(len(self.slots), len(self.slots) + len(new))
+            at = missed[sample[new]]
             data = text.data.tobytes()
-            self._learn(distinct[new].tolist(), [data[a:b].decode() for a, b in spans])
-        slot = slot[word]
+            self._learn(distinct[new].tolist(), [data[a:b].decode() for a, b in zip(text.starts[at].tolist(), text.ends[at].tolist(), strict=True)])
+        slot[missed] = known[word]
+        self.recent[place[missed]], self.recent_slot[place[missed]] = text.hashes[missed], slot[missed]
+        return slot
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """IDs of all rows, each followed by ``end_id``, and each row's offset in them."""
+        whole = np.zeros(len(column), bool)
+        if self.special:
+            whole = pc.fill_null(pc.match_substring_regex(column, self.special, ignore_case=True), False).to_numpy(zero_copy_only=False)
+        text = words(pc.if_else(pa.array(whole), "", column) if whole.any() else column, fold_case=False)
+        slot = self._find(text)
         lengths = self.first[slot + 1] - self.first[slot]
         row = np.repeat(np.arange(len(column)), np.diff(text.rows))
         stops = np.cumsum(lengths)
         source = np.arange(stops[-1] if len(stops) else 0) + np.repeat(self.first[slot] - (stops - lengths), lengths)
         ids = np.full(len(source) + len(column), end_id, np.uint32)
         ids[np.arange(len(source)) + np.repeat(row, lengths)] = self.ids[source]
-        return ids, np.concatenate([[0], stops])[text.rows] + np.arange(len(column) + 1)
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(tokenizer)
+        offsets = np.concatenate([[0], stops])[text.rows] + np.arange(len(column) + 1)
+        if not whole.any():
+            return ids, offsets
+        parts = np.split(ids, offsets[1:-1])
+        for k in np.flatnonzero(whole):
+            parts[k] = np.array([*self.tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids, end_id], np.uint32)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum(list(map(len, parts)))])
 
 
 def _segments(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        # Kept for this task only: idle workers live on and would hold the memory.
+        encoder = WordEncoder(tokenizer)
         for batch in batches:
             for rows in row_slices(batch, "text", 1 << 19):
                 ids, offsets = encoder.encode(rows.column("text"), end_id)

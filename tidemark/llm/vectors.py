@@ -18,6 +18,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,27 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scale vectors to a largest component of 1, so that no square is too large or too small.
+
+    Vectors that are null, empty or zero, or hold a null, NaN or infinite component, become null.
+    """
+    for batch in batches:
+        column = batch.column("vector")
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+        values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+        row, offsets = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([[0], np.cumsum(sizes)])
+        top, some = np.zeros(len(sizes)), sizes > 0
+        if len(values):
+            # A NaN or an infinity among the components is their largest size, too.
+            top[some] = np.maximum.reduceat(np.abs(values), offsets[:-1][some])
+        fine = np.isfinite(top) & (top > 0)
+        scaled = np.divide(values, top[row], out=np.zeros_like(values), where=fine[row]) + 0.0
+        vector = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(scaled))
+        vector = pc.if_else(pa.array(fine), vector, pa.scalar(None, vector.type))
+        yield pa.RecordBatch.from_arrays([batch.column("vec"), batch.column("label"), vector], ["vec", "label", "vector"])
+
+
 def _own_cells(values: np.ndarray, books: list[np.ndarray]) -> np.ndarray:
     half = values.shape[1] // 2
     first, second = (distances(part, book).argmin(axis=1) for part, book in zip((values[:, :half], values[:, half:]), books))
@@ -171,13 +193,11 @@ def similar_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: s
     as do vectors of different lengths. Labels are whole numbers. Equal vectors are
     compared once. Rows without an ID have null as component and aren't kept.
     """
-    vector = F.col(vector_column).cast("array<double>")
-    fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    all_rows = rows.select(F.col(id_column).cast("long").alias("vec"), F.col(label_column).cast("long").alias("label"), F.when(fine, vector).alias("vector"))
-    # Scaled to a largest component of 1, no square is too large or too small.
-    largest = F.aggregate("vector", F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))
+    all_rows = rows.select(
+        F.col(id_column).cast("long").alias("vec"), F.col(label_column).cast("long").alias("label"), F.col(vector_column).cast("array<double>").alias("vector")
+    )
+    all_rows = pin(all_rows.mapInArrow(_clean, all_rows.schema))
     usable = all_rows.where("vec is not null and label is not null and vector is not null")
-    usable = usable.withColumn("top", largest).select("vec", "label", F.transform("vector", lambda x: x / F.col("top") + 0.0).alias("vector"))
     classes = pin(usable.groupBy("label", "vector").agg(F.min("vec").alias("vec"), F.count("*").alias("weight")))
     found = []
     for size in sorted(r[0] for r in classes.select(F.size("vector")).distinct().collect()):
