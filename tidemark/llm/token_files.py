@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, repeat
 from zlib import crc32
 
@@ -25,7 +26,7 @@ from tidemark.llm.text import Words, row_slices, words
 
 #: Bits of the bitmap for each entry of its directory of running counts.
 STRIDE = 512
-#: Distinct words whose IDs a task keeps before it starts afresh.
+#: Distinct words whose IDs a process keeps before it starts afresh.
 WORDS = 1_000_000
 #: Places in the table of words met last, a power of two.
 RECENT = 1 << 18
@@ -163,10 +164,15 @@ class WordEncoder:
         return np.concatenate(parts), np.concatenate([[0], np.cumsum(list(map(len, parts)))])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """Kept from task to task: most of the time goes into words that are met for the first time."""
+    return WordEncoder(tokenizer)
+
+
 def _segments(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Kept for this task only: idle workers live on and would hold the memory.
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for rows in row_slices(batch, "text", 1 << 19):
                 ids, offsets = encoder.encode(rows.column("text"), end_id)
