@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD, words
 from tidemark.llm import likelihood
 from tidemark.llm.likelihood import expected_counts, text_likelihoods
-from tidemark.llm.pieces import lattice, load_pieces
+from tidemark.llm.pieces import BYTE_PENALTY, lattice, load_pieces
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,57 @@ def test_expected_counts_sum_over_all_cuts(model):
     found = expected_counts(graph, np.array([3]), len(pieces.offsets) - 1)
     for i, p in expected.items():
         assert found[i] == pytest.approx(3 * p / total, rel=1e-6)
+
+
+def cuts(word, options):
+    """Every way to cut a word into pieces, as lists of piece IDs."""
+    if not word:
+        yield []
+    for n in range(1, len(word) + 1):
+        for piece in options.get(word[:n], []):
+            for rest in cuts(word[n:], options):
+                yield [piece, *rest]
+
+
+def test_lattice_scores_equal_sums_over_all_cuts(spark, model):
+    pieces = load_pieces(model)
+    size = len(pieces.offsets) - 1
+    options, logs = {}, np.zeros(size)
+    for i in pieces.ids:
+        options.setdefault(pieces.data[pieces.offsets[i] : pieces.offsets[i + 1]].tobytes(), []).append(int(i))
+    for b, i in enumerate(pieces.byte_ids):
+        options.setdefault(bytes([b]), []).append(int(i))
+    logs[pieces.ids], logs[pieces.byte_ids] = pieces.weights, pieces.weights.min() + BYTE_PENALTY
+    texts = ["the cat", "The hat the", "a \u16a0 cat", "", None, "\u16a0a hats"]
+    learned = [f" {w}".encode().lower() for t in texts[:5] for w in words(t)]
+
+    def paths(word):
+        found = list(cuts(word, options))
+        return found, np.array([logs[path].sum() for path in found])
+
+    for _ in range(likelihood.PASSES):
+        total = np.full(size, likelihood.SMOOTHING)
+        for word in learned:
+            found, weights = paths(word)
+            for path, share in zip(found, np.exp(weights - np.logaddexp.reduce(weights)), strict=True):
+                np.add.at(total, path, share)
+        whole = total.sum() + 5 + likelihood.SMOOTHING
+        logs = np.log(total / whole)
+    end = math.log((5 + likelihood.SMOOTHING) / whole)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in text_likelihoods(docs, model, F.col("doc_id") < 5).collect():
+        expected = end + sum(np.logaddexp.reduce(paths(f" {w}".encode().lower())[1]) for w in words(texts[r.doc_id]))
+        assert r.score == pytest.approx(expected / math.log(10), rel=1e-6)
+
+
+def test_more_passes_score_held_out_texts_higher(spark, model, monkeypatch):
+    rng = random.Random(5)
+    stems = ["walk", "talk", "jump", "climb", "paint", "garden", "\u16a0\u16a2"]
+    texts = [" ".join(rng.choice(stems) + rng.choice(["", "s", "ed", "ing", "er"]) for _ in range(30)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for passes in (1, 3):
+        monkeypatch.setattr(likelihood, "PASSES", passes)
+        found = text_likelihoods(docs, model, F.col("doc_id") % 5 != 1)
+        scores.append(found.where("held_out").agg(F.sum("score")).first()[0])
+    assert scores[0] < scores[1]

@@ -2,7 +2,7 @@
 
 The lattice model gives a word the probability of all ways to cut it into pieces of
 an existing SentencePiece vocabulary. The vocabulary's own scores are the first
-weights; one pass over the training words replaces them by expected counts. All
+weights; a few passes over the training words replace them by expected counts. All
 distinct words of the corpus are scored once, in a table. Texts take frequent words
 from a copy of bounded size in each task, and all others by a join.
 """
@@ -10,6 +10,7 @@ from a copy of bounded size in each task, and all others by a join.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,16 @@ FREQUENT = 1_000_000
 BUFFER = 1_500_000
 #: Added to each piece's expected count.
 SMOOTHING = 0.1
+#: Times the expected counts are taken over the table of distinct words.
+PASSES = 3
+
+
+class Weights(NamedTuple):
+    """Log weights of the pieces, in the order of their hashes, of the 256 single bytes and of a text's end."""
+
+    pieces: np.ndarray
+    bytes: np.ndarray
+    end: float
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,13 +68,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _graphs(pieces: Pieces, batches: Iterator[pa.RecordBatch], weights: np.ndarray | None) -> Iterator[tuple[pa.RecordBatch, Lattice]]:
+def _graphs(pieces: Pieces, batches: Iterator[pa.RecordBatch], weights: Weights | None) -> Iterator[tuple[pa.RecordBatch, Lattice]]:
     for batch in batches:
         for rows in row_slices(batch, "text"):
             texts = [b" " + t for t in rows.column("text").to_pylist()]
             ends = np.cumsum([len(t) for t in texts])
             starts = np.concatenate([[0], ends[:-1]])
-            yield rows, lattice(pieces, np.frombuffer(b"".join(texts), np.uint8), starts, ends, weights)
+            own = (weights.pieces, weights.bytes) if weights else ()
+            yield rows, lattice(pieces, np.frombuffer(b"".join(texts), np.uint8), starts, ends, *own)
 
 
 def expected_counts(graph: Lattice, counts: np.ndarray, size: int) -> np.ndarray:
@@ -85,22 +97,31 @@ def expected_counts(graph: Lattice, counts: np.ndarray, size: int) -> np.ndarray
     return np.bincount(graph.piece, flow[to] * share, size)
 
 
-def fit_weights(counts: DataFrame, pieces: Pieces, ends: int) -> tuple[np.ndarray, float]:
-    """Log weights of the pieces from the expected counts in ``word, n, text``, and that of a text's end."""
+def _count_pieces(pieces: Pieces, weights: Weights | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     size = len(pieces.offsets) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
-        for rows, graph in _graphs(pieces, batches, None):
+        for rows, graph in _graphs(pieces, batches, weights):
             total += expected_counts(graph, rows.column("n").to_numpy(), size)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["piece", "n"])
 
-    found = counts.where("n > 0").mapInArrow(run, "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
-    total = np.full(size, SMOOTHING)
-    total[found["piece"].to_numpy()] += found["n"].to_numpy()
-    log_total = np.log(total.sum() + ends + SMOOTHING)
-    return np.log(total[pieces.ids]) - log_total, float(np.log(ends + SMOOTHING) - log_total)
+    return run
+
+
+def fit_weights(counts: DataFrame, pieces: Pieces, ends: int) -> Weights:
+    """Weights by expected counts in the words of ``word, n, text``, counted ``PASSES`` times, each time with the weights found before."""
+    learned, weights = counts.where("n > 0"), None
+    for _ in range(PASSES):
+        # One row for each piece of the vocabulary at most.
+        found = learned.mapInArrow(_count_pieces(pieces, weights), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        total = np.full(len(pieces.offsets) - 1, SMOOTHING)
+        total[found["piece"].to_numpy()] += found["n"].to_numpy()
+        log_total = np.log(total.sum() + ends + SMOOTHING)
+        logs = np.log(total) - log_total
+        weights = Weights(logs[pieces.ids], logs[pieces.byte_ids], float(np.log(ends + SMOOTHING) - log_total))
+    return weights
 
 
 def _score_texts(known: np.ndarray, counts: np.ndarray, scores: np.ndarray, rate: Callable[[np.ndarray], np.ndarray]):
@@ -140,7 +161,7 @@ def text_likelihoods(docs: DataFrame, model: bytes, learn: Column, id_column: st
     ends = rows.where("learn").select("doc_id").count()
     counted = rows.select("learn", "text").mapInArrow(_count_words, "word long, n long, text binary")
     counts = pin(counted.groupBy("word").agg(F.sum("n").alias("n"), F.first("text").alias("text")))
-    weights, end = fit_weights(counts, pieces, ends)
+    weights = fit_weights(counts, pieces, ends)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, graph in _graphs(pieces, batches, weights):
@@ -183,5 +204,5 @@ def text_likelihoods(docs: DataFrame, model: bytes, learn: Column, id_column: st
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", (~F.col("learn")).alias("held_out"), (F.col("n_words") + 1).alias("n_tokens"),
         (plus("n_known", "more") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (plus("base", "more_base") + float(rate(np.array(ends)))).alias("base_score"), (plus("score", "more_score") + end / np.log(10)).alias("score"),
+        (plus("base", "more_base") + float(rate(np.array(ends)))).alias("base_score"), (plus("score", "more_score") + float(weights.end / np.log(10))).alias("score"),
     )

@@ -92,12 +92,16 @@ class Lattice(NamedTuple):
     share: np.ndarray
 
 
-def lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray | None = None) -> Lattice:
+def lattice(
+    pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray | None = None, byte_weights: np.ndarray | None = None
+) -> Lattice:
     """The lattices of the words at the given spans of ``data``.
 
-    ``weights`` replaces the log weights of the pieces, in the order of ``pieces.hashes``.
+    ``weights`` replaces the log weights of the pieces, in the order of ``pieces.hashes``,
+    and ``byte_weights`` those of the 256 single bytes.
     """
     weights = pieces.weights if weights is None else weights
+    byte_weights = np.full(256, weights.min() + BYTE_PENALTY) if byte_weights is None else byte_weights
     lengths = ends - starts
     # The words' bytes one after another, each word with one more node than bytes.
     begin = np.concatenate([[0], np.cumsum(lengths)])
@@ -106,8 +110,7 @@ def lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarr
     place = np.arange(begin[-1]) - np.repeat(begin[:-1], lengths) + 1
     node = np.arange(begin[-1]) + np.repeat(np.arange(len(starts)), lengths) + 1
     sums, inverse = byte_sums(text), powers(_INVERSE, len(text) + 1)
-    floor = weights.min() + BYTE_PENALTY
-    found = [(node, np.ones(len(node), np.int64), pieces.byte_ids[text], np.full(len(node), floor), place)]
+    found = [(node, np.ones(len(node), np.int64), pieces.byte_ids[text], byte_weights[text], place)]
     for length in pieces.lengths:
         at = np.flatnonzero(place >= length)
         if not len(at):
