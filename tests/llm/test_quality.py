@@ -1,5 +1,6 @@
 """Quality rules against plain Python, and verdicts on made-up prose and junk."""
 
+import math
 import random
 import re
 
@@ -20,6 +21,14 @@ def measures(text):
     return len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered)
 
 
+def jensen_shannon(p, q):
+    """The distance between two histograms, each completed by the share of everything else."""
+    p, q = ([*x, max(0.0, 1 - sum(x))] for x in (p, q))
+    middle = [(a + b) / 2 for a, b in zip(p, q, strict=True)]
+    divergence = lambda x: sum(a * math.log2(a / m) for a, m in zip(x, middle, strict=True) if a > 0)
+    return math.sqrt(max(0.0, (divergence(p) + divergence(q)) / 2))
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     line = "one two three four five six seven eight nine ten"
@@ -73,6 +82,49 @@ def test_keeps_clean_texts_of_rare_languages(spark):
     assert found[1000].language == "ru" and found[2000].language is None
 
 
+def test_random_letters_lack_common_words(spark, documents):
+    rng = random.Random(5)
+    letters = lambda n: " ".join("".join(rng.choices("aeiouaeiounrstlmdc", k=rng.randrange(2, 9))) for _ in range(n))
+    clean = lambda n: " ".join(rng.choices((ENGLISH + "house garden river stone light paper ").split(), k=n))
+    rows = [(i, letters(60 + 40 * i)) for i in range(20)] + [(100 + i, clean(50 + i)) for i in range(100)]
+    languages = fit_languages(documents)
+    found = {r.doc_id: r.quality for r in judge(spark.createDataFrame(rows, "doc_id long, text string"), languages).collect()}
+    assert not any(q.base_failed for q in found.values())
+    assert all(found[i].lacks_common and not found[i].kept for i in range(20))
+    assert all(not found[i].lacks_common and found[i].kept for i in range(100, 200))
+
+
+def test_small_languages_have_references(spark):
+    rng = random.Random(6)
+    # Invented languages of one script: each has its own words, and the small one has a few documents only.
+    syllables = [a + b for a in "ptkbdgmnlrsvz" for b in "aeiou"]
+    vocabulary = {lang: ["".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(400)] for lang in ("big", "small")}
+    weights = [1 / (3 + i) for i in range(400)]
+    text = lambda lang: " ".join(rng.choices(vocabulary[lang], weights, k=90))
+    rows = [(i, text("big"), "big") for i in range(200)] + [(1000 + i, text("small"), "small") for i in range(4)] + [(2000, "brief", "brief")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages = fit_languages(docs)
+    assert [x.name for x in languages] == ["big", "small"]
+    found = {r.doc_id: r.quality for r in judge(docs.where("doc_id between 1000 and 1999"), languages).collect()}
+    assert len(found) == 4 and all(q.kept and q.language == "small" for q in found.values())
+
+
+def test_distances_equal_their_definition(documents):
+    languages = fit_languages(documents)
+    compared = [r for r in judge(documents, languages).collect() if r.quality.language]
+    assert len(compared) > 40
+    for row in compared:
+        q, text = row.quality, WORD.findall(row.text)
+        language = next(x for x in languages if x.name == q.language)
+        common = [text.count(w) / len(text) for w in language.words]
+        assert q.word_distance == pytest.approx(jensen_shannon(common, list(language.words.values())), abs=1e-6)
+        letters = "".join(text)
+        groups = ("aeiou", "0123456789", ".,;:!?'\"()-", "#*$%&|<>")
+        classes = [sum(c in group for c in letters) / len(letters) for group in groups]
+        classes.append((len(letters.encode()) - len(letters)) / len(letters))
+        assert q.class_distance == pytest.approx(jensen_shannon(classes, language.classes), abs=1e-6)
+
+
 def test_empty_table_has_no_languages(documents):
     empty = documents.limit(0)
     assert fit_languages(empty) == [] and judge(empty, []).collect() == []

@@ -3,9 +3,9 @@
 Two plain rules find short texts and texts that repeat themselves. A third
 compares a text with every language of the corpus: the shares of its character
 classes and of the language's most common words, each by Jensen-Shannon
-distance. A text that is far from all languages is junk. Texts too short for
-stable shares, and those in a script that no known language uses, are judged by
-the plain rules alone.
+distance. A text that is far from all languages is junk, and so is one that
+lacks the common words of them all. Texts too short for stable shares, and those
+in a script that no known language uses, are judged by the plain rules alone.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ SYMBOLS = CLASSES.index("#*$%&|<>")
 COMMON_WORDS = 12
 #: Documents of each language from which its reference is learned at most.
 SAMPLE = 5_000
-#: Languages with fewer words in their documents have no reference, as their shares aren't stable.
-MIN_TOTAL = 1_000
+#: Words outside the common ones added to each language, so that the chance words of a small one weigh little.
+OTHER_WORDS = 200
 #: Scripts by the first word of their characters' Unicode names.
 SCRIPTS = {"CJK": "Han"} | {
     name.upper(): name
@@ -44,6 +44,11 @@ SCRIPTS = {"CJK": "Han"} | {
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.33
 MAX_WORD_DISTANCE = 0.43
+#: Least share of a language's common words in a text, as a part of their share in the language. A text
+#: without any is nearer to the language than clean texts may be, so the distance alone can't tell.
+MIN_COMMON = 0.1
+#: Common words that a text of its length must be expected to hold before their lack counts.
+MIN_EXPECTED = 8
 
 
 class Language(NamedTuple):
@@ -73,7 +78,10 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> list[Language]:
-    """Learn each language's reference from up to ``SAMPLE`` documents that name it, drawn by a hash of their ID."""
+    """Learn each language's reference from up to ``SAMPLE`` documents that name it, drawn by a hash of their ID.
+
+    Languages with fewer than ``MIN_WORDS`` words have none, and no text long enough to need one.
+    """
     named = docs.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang IS NOT NULL")
     sizes = spare_shuffle(pin(named.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_size"))))
     drawn = named.join(sizes, F.col("lang") == F.col("_lang")).where(F.expr(f"pmod(xxhash64(id), _size) < {SAMPLE}"))
@@ -82,14 +90,14 @@ def fit_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     letters = [*class_counts(F.col("word")), F.char_length("word")]
     sums = [F.sum(F.col("n") * c).alias(f"c{i}") for i, c in enumerate(letters)]
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), *sums)
-    kept = totals.where(F.col("total") >= MIN_TOTAL).collect()
+    kept = totals.where(F.col("total") >= MIN_WORDS).collect()
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     ranked = counts.where(F.col("lang").isin([r.lang for r in kept])).withColumn("rank", F.row_number().over(order))
     common = ranked.where(F.col("rank") <= COMMON_WORDS).collect() if kept else []
     languages = []
     for row in sorted(kept, key=lambda r: r.lang):
         classes = [row[f"c{i}"] for i in range(len(CLASSES) + 1)]
-        words = {r.word: r.n / row.total for r in common if r.lang == row.lang}
+        words = {r.word: r.n / (row.total + OTHER_WORDS) for r in common if r.lang == row.lang}
         languages.append(Language(row.lang, [c / row[f"c{len(classes)}"] for c in classes], words))
     return languages
 
@@ -142,6 +150,12 @@ def word_distance(shares: dict[str, Column], language: Language) -> Column:
     return _root(sum(terms, _term(rest, max(0.0, 1 - math.fsum(language.words.values())))))
 
 
+def lacks_common(shares: dict[str, Column], n_words: Column, language: Language) -> Column:
+    """Whether a text holds far fewer of a language's common words than one of its length should."""
+    usual = math.fsum(language.words.values())
+    return (n_words * usual >= MIN_EXPECTED) & (sum((shares[word] for word in language.words), F.lit(0.0)) < MIN_COMMON * usual)
+
+
 def repeated_words(words: Column, window: int = 8) -> Column:
     """Words that lie in a run of ``window`` words (a power of two) found twice or more in the text, the first included."""
 
@@ -182,8 +196,8 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
     earlier one; ``n_repeat_words``, words in runs of eight that the text repeats;
     ``base_failed``, true below 20 words or if over 30% of the words are repeated;
     ``language``, the nearest one, with ``class_distance`` and ``word_distance`` to
-    it (null for texts of under ``MIN_WORDS`` words, in a script of no reference, or
-    without references);
+    it, and ``lacks_common``, whether its common words are missing (null for texts of
+    under ``MIN_WORDS`` words, in a script of no reference, or without references);
     ``kept``. Null and empty texts have no words and fail. An own column named
     ``quality`` is replaced.
     """
@@ -197,7 +211,7 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
     rows = rows.withColumns({f"{prefix}joined": F.array_join(words, ""), f"{prefix}n": F.size(words), f"{prefix}lines": lines, f"{prefix}repeats": repeated_words(words)})
     counts = {f"{prefix}c{i}": c for i, c in enumerate(class_counts(joined))}
     rows = rows.withColumns(counts | {f"{prefix}chars": F.char_length(joined)})
-    near = F.lit(None).cast("struct<distance:double,of:struct<class_distance:double,word_distance:double,language:string>>")
+    near = F.lit(None).cast("struct<distance:double,of:struct<lacks_common:boolean,class_distance:double,word_distance:double,language:string>>")
     if languages:
         every = sorted({w for language in languages for w in language.words})
 
@@ -217,14 +231,19 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
             for language in languages:
                 by_class = class_distance([text["shares"][i] for i in range(len(counts))], language)
                 by_word = word_distance(common, language)
-                found.append(F.struct(by_class.alias("class_distance"), by_word.alias("word_distance"), F.lit(language.name).alias("language")))
-            worse = F.transform(
-                F.array(*found),
-                lambda x: F.struct(
-                    F.greatest(x["class_distance"] / MAX_CLASS_DISTANCE, x["word_distance"] / MAX_WORD_DISTANCE).alias("distance"), x.alias("of")
-                ),
-            )
-            return F.array_min(worse)
+                lacks = lacks_common(common, n, language)
+                found.append(
+                    F.struct(
+                        lacks.alias("lacks_common"), by_class.alias("class_distance"), by_word.alias("word_distance"), F.lit(language.name).alias("language")
+                    )
+                )
+
+            def worse(x: Column) -> Column:
+                distance = F.greatest(x["class_distance"] / MAX_CLASS_DISTANCE, x["word_distance"] / MAX_WORD_DISTANCE)
+                # Missing common words put a language beyond the limit, which is 1.
+                return F.struct((distance + F.when(x["lacks_common"], 1.0).otherwise(0.0)).alias("distance"), x.alias("of"))
+
+            return F.array_min(F.transform(F.array(*found), worse))
 
         # Within a lambda these many small terms stay out of the generated code, which the JVM would else not compile.
         near = F.when(compared, _bind(F.struct(shares.alias("shares"), F.col(f"{prefix}common").alias("common")), compare))
@@ -241,6 +260,7 @@ def judge(docs: DataFrame, languages: list[Language], text_column: str = "text")
         "language": near["of"]["language"],
         "class_distance": near["of"]["class_distance"],
         "word_distance": near["of"]["word_distance"],
+        "lacks_common": near["of"]["lacks_common"],
         "kept": ~failed & F.coalesce(near["distance"] <= 1, F.lit(True)),
     }
     quality = F.struct(*[value.alias(name) for name, value in measures.items()]).alias("quality")
