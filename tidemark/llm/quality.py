@@ -49,6 +49,8 @@ MAX_WORD_DISTANCE = 0.43
 MIN_COMMON = 0.1
 #: Common words that a text of its length must be expected to hold before their lack counts.
 MIN_EXPECTED = 8
+#: Share of a language that its common words must hold before their lack counts.
+MIN_USUAL = 0.1
 
 
 class Language(NamedTuple):
@@ -153,6 +155,8 @@ def word_distance(shares: dict[str, Column], language: Language) -> Column:
 def lacks_common(shares: dict[str, Column], n_words: Column, language: Language) -> Column:
     """Whether a text holds far fewer of a language's common words than one of its length should."""
     usual = math.fsum(language.words.values())
+    if usual < MIN_USUAL:
+        return F.lit(False)
     return (n_words * usual >= MIN_EXPECTED) & (sum((shares[word] for word in language.words), F.lit(0.0)) < MIN_COMMON * usual)
 
 
